@@ -33,7 +33,7 @@ IMPORT_COLUMNS = (
     "cb_most_recent_donation_amount",
 )
 
-_IMPORT_CTE = f"""{MAPPING_CTE}, {PAID_ROWS_CTE}, {VALID_CTE}, {KEPT_CTE},
+IMPORT_ROWS_CTE = f"""{MAPPING_CTE}, {PAID_ROWS_CTE}, {VALID_CTE}, {KEPT_CTE},
 lifetime AS (SELECT patron_id, sum(amount) AS total FROM paid WHERE patron_id IS NOT NULL AND amount IS NOT NULL GROUP BY 1),
 latest AS (SELECT patron_id, ts AS latest_ts, amount AS latest_amount FROM (
   SELECT *, row_number() OVER (PARTITION BY patron_id ORDER BY ts DESC, source_row) AS rn
@@ -67,9 +67,9 @@ import_rows AS (
   FROM picked
 )"""
 
-CONSTITUENT_IMPORT_SQL = f"WITH {_IMPORT_CTE} SELECT {', '.join(IMPORT_COLUMNS)} FROM import_rows"
+CONSTITUENT_IMPORT_SQL = f"WITH {IMPORT_ROWS_CTE} SELECT {', '.join(IMPORT_COLUMNS)} FROM import_rows"
 
-QA_REPORT_SQL = f"""WITH {_IMPORT_CTE},
+QA_REPORT_SQL = f"""WITH {IMPORT_ROWS_CTE},
 issues AS (
   SELECT cb_constituent_id, 'DUPLICATE_ID' AS issue_code, 'Duplicate CB Constituent ID in output.' AS message,
     1 AS rule, min(source_row) AS r FROM import_rows GROUP BY cb_constituent_id HAVING count(*) > 1
