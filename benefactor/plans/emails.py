@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,3 +80,58 @@ def shared_email_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("cluster_size") >= 2)
         .select("patron_id", F.col("component").alias("cluster_id"), "cluster_size")
     )
+
+
+def domain_variants(domain) -> F.Column:
+    """The domain and every string made by deleting one of its characters."""
+    n = F.length(domain)
+    deletions = F.transform(
+        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+        lambda i: F.concat(F.substring(domain, 1, i - 1), F.substring(domain, i + 1, 1 << 20)),
+    )
+    return F.array_union(F.array(domain), deletions)
+
+
+def suggest_domain_fixes(
+    domain_counts: DataFrame, min_share: float = 0.01, max_distance: int = 2
+) -> DataFrame:
+    """Rare domains with the closest common domain as suggested correction.
+
+    A domain is common when it holds at least ``min_share`` of all distinct
+    addresses.  Candidates are found by an equi-join on one-deletion
+    variants (symmetric-delete neighbourhoods), so substitutions,
+    insertions, deletions and swaps of adjacent letters meet without
+    comparing every pair; the Levenshtein distance then checks them.  The
+    nearest common domain wins, then the more frequent one, then by name.
+    """
+    total = domain_counts.agg(F.sum("addresses")).first()[0] or 0
+    threshold = max(1, math.ceil(min_share * total))
+    common = domain_counts.where(F.col("addresses") >= threshold).select(
+        F.col("domain").alias("suggestion"),
+        F.col("addresses").alias("suggestion_addresses"),
+        F.explode(domain_variants(F.col("domain"))).alias("variant"),
+    )
+    rare = domain_counts.where(F.col("addresses") < threshold).select(
+        "domain", "addresses", F.explode(domain_variants(F.col("domain"))).alias("variant")
+    )
+    candidates = (
+        rare.join(common, "variant")
+        .select("domain", "addresses", "suggestion", "suggestion_addresses")
+        .distinct()
+        .withColumn("distance", F.levenshtein("domain", "suggestion"))
+        .where(F.col("distance") <= max_distance)
+    )
+    best = candidates.groupBy("domain", "addresses").agg(
+        F.min_by(
+            F.struct("suggestion", "distance", "suggestion_addresses"),
+            F.struct("distance", (-F.col("suggestion_addresses")).alias("n"), "suggestion"),
+        ).alias("b")
+    )
+    return best.select(
+        "domain", "addresses", "b.suggestion", "b.distance", "b.suggestion_addresses"
+    )
+
+
+def email_domain_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely misspelt email domains with the common domain they probably mean."""
+    return suggest_domain_fixes(email_domain_counts(spark, data_dir))
