@@ -56,8 +56,13 @@ def _group(v: Column, pattern: str, idx: int) -> Column:
 
 
 def _iso_text(year: Column, month: Column, day: Column) -> Column:
-    return F.concat_ws(
-        "-", year, F.lpad(month.cast("string"), 2, "0"), F.lpad(day.cast("string"), 2, "0")
+    # concat, not concat_ws: a missing part must make the whole text null.
+    return F.concat(
+        year,
+        F.lit("-"),
+        F.lpad(month.cast("string"), 2, "0"),
+        F.lit("-"),
+        F.lpad(day.cast("string"), 2, "0"),
     )
 
 

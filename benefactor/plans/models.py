@@ -17,6 +17,7 @@ components of those links.
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -125,9 +126,27 @@ def donor_lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- duplicate persons ---------------------------------------------------------------
 
-# Accented letters and the plain letters they fold to, in matching order.
-ACCENTED = "áàâäãåāçćčéèêëēęíìîïīñńóòôöõøōúùûüūýÿžźżšśłđ"
-PLAIN = "aaaaaaacccceeeeeeiiiiinnoooooooouuuuuyyzzzssld"
+# Letters without a Unicode decomposition and the plain letters they fold to.
+_UNDECOMPOSED = {"ø": "o", "ł": "l", "đ": "d", "ħ": "h", "ı": "i"}
+
+
+def _fold_table() -> tuple[str, str]:
+    """Lower-case Latin letters U+00E0..U+017F folded to their ASCII base letter."""
+    src, dst = [], []
+    for code in range(0x00E0, 0x0180):
+        ch = chr(code)
+        if ch != ch.lower():
+            continue
+        base = unicodedata.normalize("NFKD", ch)[:1]
+        if ch in _UNDECOMPOSED:
+            base = _UNDECOMPOSED[ch]
+        if base.isascii() and base.isalpha() and base != ch:
+            src.append(ch)
+            dst.append(base)
+    return "".join(src), "".join(dst)
+
+
+ACCENTED, PLAIN = _fold_table()
 
 
 def name_key(c) -> F.Column:
