@@ -157,12 +157,12 @@ def donation_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_paid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid gifts, amount and distinct donors per calendar year of the gift."""
-    p = _paid(spark, data_dir).where(F.col("ts").isNotNull())
+    p = _paid(spark, data_dir)
     return p.groupBy(F.year("ts").alias("year")).agg(
         F.count(F.lit(1)).alias("gifts"),
         _sum_total().alias("amount_total"),
         F.count_distinct("patron_id").alias("donors"),
-    )
+    ).where(F.col("year").isNotNull())
 
 
 def campaign_paid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,9 +177,11 @@ def campaign_paid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def donor_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Donors of each first-gift year who give again in each later year."""
-    p = _paid(spark, data_dir).where(F.col("patron_id").isNotNull() & F.col("ts").isNotNull())
+    p = _paid(spark, data_dir).where(F.col("patron_id").isNotNull())
     # Years per donor are bounded by the calendar: one small sorted set per ID.
-    years = p.groupBy("patron_id").agg(F.array_sort(F.collect_set(F.year("ts"))).alias("years"))
+    years = p.groupBy("patron_id").agg(F.array_sort(F.collect_set(F.year("ts"))).alias("years")).where(
+        F.size("years") > 0
+    )
     per_donor = years.select(
         F.col("years")[0].alias("cohort"), F.explode("years").alias("year")
     )
@@ -203,11 +205,11 @@ def monthly_paid_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     following months and regroups: a partitioned aggregation, not a global
     window.
     """
-    p = _paid(spark, data_dir).where(F.col("ts").isNotNull())
+    p = _paid(spark, data_dir)
     monthly = p.groupBy(F.trunc(F.col("ts").cast("date"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("gifts"),
         F.coalesce(_sum_total(), F.lit(0).cast(TOTAL_TYPE)).alias("amount_total"),
-    )
+    ).where(F.col("month").isNotNull())
     bounds = monthly.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
     months = bounds.select(
         F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month")
@@ -251,7 +253,8 @@ def _band_of(amount):
 
 def gift_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of paid gift amounts over eight fixed bands, all bands listed."""
-    p = _paid(spark, data_dir).where(F.col("amount").isNotNull())
+    p = _paid(spark, data_dir)
+    # Null amounts fall in no band; the band table's left join drops that group.
     hist = p.groupBy(_band_of(F.col("amount")).alias("band_order")).agg(
         F.count(F.lit(1)).alias("gifts"),
         _sum_total().alias("amount_total"),
@@ -300,10 +303,10 @@ def lapsed_donors(spark: SparkSession, data_dir: str, cutoff: dt.datetime = LAPS
 
 def yearly_donor_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each donor's paid amount per year beside the previous year's."""
-    p = _paid(spark, data_dir).where(F.col("patron_id").isNotNull() & F.col("ts").isNotNull())
+    p = _paid(spark, data_dir).where(F.col("patron_id").isNotNull())
     yearly = p.groupBy("patron_id", F.year("ts").alias("year")).agg(
         F.coalesce(_sum_total(), F.lit(0).cast(TOTAL_TYPE)).alias("amount")
-    )
+    ).where(F.col("year").isNotNull())
     w = Window.partitionBy("patron_id").orderBy("year")
     prev_year = F.lag("year").over(w)
     prev_amount = F.lag("amount").over(w)
@@ -318,10 +321,10 @@ def yearly_donor_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_donors_per_year(spark: SparkSession, data_dir: str, k: int = TOP_DONORS_PER_YEAR_K) -> DataFrame:
     """The k largest paid givers of each gift year (ties by ID)."""
-    p = _paid(spark, data_dir).where(
-        F.col("patron_id").isNotNull() & F.col("ts").isNotNull() & F.col("amount").isNotNull()
+    p = _paid(spark, data_dir).where(F.col("patron_id").isNotNull())
+    sums = p.groupBy(F.year("ts").alias("year"), "patron_id").agg(_sum_total().alias("amount")).where(
+        F.col("year").isNotNull() & F.col("amount").isNotNull()
     )
-    sums = p.groupBy(F.year("ts").alias("year"), "patron_id").agg(_sum_total().alias("amount"))
     w = Window.partitionBy("year").orderBy(F.col("amount").desc(), F.col("patron_id").asc())
     ranked = sums.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("year", F.col("rank").cast("int"), "patron_id", "amount")
@@ -358,18 +361,17 @@ def donor_giving_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_donation_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Median and 90th percentile paid gift per campaign from a quantile sketch."""
-    p = _paid(spark, data_dir, clean_text(F.col("campaign")).alias("campaign")).where(
-        F.col("amount").isNotNull()
-    )
+    p = _paid(spark, data_dir, clean_text(F.col("campaign")).alias("campaign"))
     q = p.groupBy("campaign").agg(
-        F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.9], accuracy).alias("q")
-    )
+        F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.9], accuracy).alias("q"),
+        F.count("amount").alias("n"),
+    ).where(F.col("n") > 0)
     return q.select("campaign", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
 def approx_distinct_donors_per_year(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Distinct paying donors per gift year from a HyperLogLog++ sketch."""
-    p = _paid(spark, data_dir).where(F.col("ts").isNotNull())
+    p = _paid(spark, data_dir)
     return p.groupBy(F.year("ts").alias("year")).agg(
         F.approx_count_distinct("patron_id", rsd).cast("double").alias("donors_estimate")
-    )
+    ).where(F.col("year").isNotNull())

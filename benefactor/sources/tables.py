@@ -17,6 +17,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one export table.  Column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one export table.  Column pruning and filters reach the Parquet scan.
+
+    With ``spread``, a table that scans into fewer partitions than the session
+    has cores (a few large row groups) is spread round-robin over all cores,
+    so parsing is not left to one or two tasks.  A large table of many files
+    already has more partitions than cores and is read as it is.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df

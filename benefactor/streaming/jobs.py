@@ -73,20 +73,7 @@ def run_to_end(result: DataFrame, mode: str, log: UpsertLog, checkpoint: str) ->
 
 def giving_rollup_stream(donations: DataFrame) -> DataFrame:
     """Per-ID running total and latest gift (streaming aggregation, update mode)."""
-    paid = ops.filter_paid(donations).where(
-        F.col("patron_id").isNotNull() & (F.col("amount").isNotNull() | F.col("ts").isNotNull())
-    )
-    latest = F.max(
-        F.when(
-            F.col("ts").isNotNull(),
-            F.struct(F.col("ts"), (-F.col("source_row")).alias("neg_row"), F.col("amount")),
-        )
-    )
-    return paid.groupBy("patron_id").agg(
-        F.sum("amount").cast(TOTAL_TYPE).alias("total"), latest.alias("l")
-    ).select(
-        "patron_id", "total", F.col("l.ts").alias("latest_ts"), F.col("l.amount").alias("latest_amount")
-    )
+    return ops.giving_rollup(ops.filter_paid(donations))
 
 
 def _daily_columns(donations: DataFrame) -> DataFrame:
