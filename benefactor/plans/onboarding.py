@@ -21,7 +21,7 @@ from benefactor.operators.import_table import (
     enrich_records,
     header_name,
 )
-from benefactor.operators.records import conform_columns, dedupe_keep_first, keep_first, null_safe_key
+from benefactor.operators.records import conform_columns, dedupe_keep_first, keep_first
 from benefactor.operators.tags import TagRenamer, tag_counts, tag_pairs
 from benefactor.plans import common
 from benefactor.sources.csv_export import write_csv
@@ -145,41 +145,45 @@ def merge_batches(constituents: DataFrame, state_dir: str) -> DataFrame:
     """Merge export batches (UTC export dates) in date order into keyed records.
 
     Within a batch the smallest ``source_row`` per cleaned ID wins; a later
-    batch replaces the whole record.  After each batch the merged records
-    are written as a new version and the batch date is recorded, so a rerun
-    resumes after the last recorded batch and merges none twice.  Returns
-    the merged records (conformed columns plus ``batch``).
+    batch replaces the whole record, and IDs absent from later batches keep
+    theirs.  The merged table is kept log-structured: every batch's winners
+    are one folder ``layers/batch=<date>``, and the current record of an ID
+    is the one from its latest batch (one hash aggregation on read).  So a
+    merge writes only the new batches, never the whole table again.
+
+    All batches after the last recorded one are merged in one pass (one
+    shuffle by batch and ID), written with dynamic partition overwrite so a
+    replayed batch replaces its own folder and nothing is merged twice; the
+    last merged batch is recorded only after the layers are committed, so a
+    stopped run resumes with the first batch not yet recorded.  Returns the
+    merged records (conformed columns plus ``batch``).
     """
     spark = constituents.sparkSession
     conformed = conform_columns(constituents, utc_date("exported_at").alias("batch"))
-    # The batch calendar is one row per export date: small by construction.
-    dates = [r["batch"] for r in conformed.select("batch").distinct().orderBy("batch").collect()]
     progress_path = f"{state_dir}/progress"
+    layers_path = f"{state_dir}/layers"
     done = None
     if path_exists(spark, progress_path):
         done = spark.read.parquet(progress_path).agg(F.max("batch")).first()[0]
-    current = f"{state_dir}/merged/batch={done}" if done is not None else None
-    for d in dates:
-        if done is not None and d <= done:
-            continue
-        winners = keep_first(conformed.where(F.col("batch") == F.lit(d)), "patron_id")
-        if current is None:
-            merged = winners
-        else:
-            previous = spark.read.parquet(current)
-            kept = previous.join(
-                winners.select(null_safe_key("patron_id").alias("_k")),
-                null_safe_key("patron_id") == F.col("_k"),
-                "left_anti",
-            )
-            merged = kept.unionByName(winners)
-        target = f"{state_dir}/merged/batch={d}"
-        merged.write.mode("overwrite").parquet(target)
-        spark.createDataFrame([(d,)], "batch date").write.mode("append").parquet(progress_path)
-        current = target
-    if current is None:
-        return conformed.limit(0)
-    return spark.read.parquet(current)
+    pending = conformed.where(F.col("batch").isNotNull())
+    if done is not None:
+        pending = pending.where(F.col("batch") > F.lit(done))
+    winners = keep_first(pending, ["batch", "patron_id"])
+    (
+        winners.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(layers_path)
+    )
+    layers = spark.read.parquet(layers_path)
+    # Only the partition column is read: a scan of folder names, no data columns.
+    last = layers.agg(F.max("batch").alias("batch"))
+    last.where(F.col("batch").isNotNull()).write.mode("append").parquet(progress_path)
+    values = [c for c in layers.columns if c not in ("patron_id", "batch")]
+    latest = layers.groupBy("patron_id").agg(
+        F.max_by(F.struct(*[F.col(c) for c in values + ["batch"]]), "batch").alias("_v")
+    )
+    return latest.select("patron_id", *[F.col(f"_v.{c}").alias(c) for c in values + ["batch"]])
 
 
 def constituent_import_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,11 @@
 """Plan shapes and properties of the import table and batch merges."""
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
 
+from benefactor.functions.text import clean_text
 from benefactor.plans import giving, onboarding, tags
 
 
@@ -80,6 +82,31 @@ def test_batch_merge_resumes_and_is_idempotent(spark, sf0001, scratch):
     assert resumed.count() == resumed.select("patron_id").distinct().count()
 
 
+def test_batch_merge_matches_sequential_merge(spark, odd_dir, scratch):
+    c = spark.read.parquet(f"{odd_dir}/constituents.parquet")
+    epoch = datetime.date(1970, 1, 1)
+    merged = onboarding.merge_batches(c, os.path.join(scratch, "odd-merge"))
+    rows = [
+        (r["source_row"], r["key"], epoch + datetime.timedelta(days=r["micros"] // 86_400_000_000))
+        for r in c.select(
+            "source_row",
+            clean_text(F.col("patron_id").cast("string")).alias("key"),
+            F.unix_micros("exported_at").alias("micros"),
+        ).collect()
+    ]
+    # Merge batch by batch in date order: within a batch the first row per
+    # key, and a later batch replaces the whole record.
+    target = {}
+    for day in sorted({r[2] for r in rows}):
+        firsts = {}
+        for row, key, batch in sorted(r for r in rows if r[2] == day):
+            firsts.setdefault(key, (row, batch))
+        target.update(firsts)
+    got = {r["patron_id"]: (r["source_row"], r["batch"]) for r in merged.collect()}
+    assert got == target
+    assert len(target) < len(rows)
+
+
 def test_upsert_changes_are_the_differing_columns(spark, sf0001):
     changes = onboarding.import_changes(spark, sf0001).collect()
     base = {r["cb_constituent_id"]: r for r in onboarding.constituent_import(spark, sf0001).collect()}
