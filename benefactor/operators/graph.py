@@ -1,13 +1,18 @@
-"""Connected components of a node-link graph by min-label propagation.
+"""Connected components of a node-link graph by alternating star contraction.
 
 Edges are (node, link) pairs: two nodes are connected when they share a
-link (an email address, a blocking key, ...).  Each round moves the smallest
-label from nodes to their links and back, two hops per round, until no label
-moves.  Both hops are grouped ``min`` aggregations; a link shared by a huge
-share of the nodes is one key of a partial/final aggregation, not a hot
-reducer, and its join is split by adaptive skew handling.  Labels are
-checkpointed every round to the session's checkpoint folder, so lineage
-stays short and a lost executor recomputes at most one round.
+link (an email address, a blocking key, ...).  Each link first becomes a
+star from its smallest node to its other nodes (a grouped ``min`` and a join
+back, never all pairs of a link), so the node graph has no more edges than
+the input.  The large-star and small-star steps of Kiveris et al.,
+"Connected Components in MapReduce and Beyond" (2014), then alternate until
+the edge set stops changing; every component is then a star around its
+smallest node, after O(log^2 n) rounds rather than one round per hop of the
+longest path.  Each step is a grouped ``min`` (partial aggregation before
+the shuffle, so a hub node is one key per task) and a join that adaptive
+execution splits when one node is hot.  Edge sets are checkpointed every
+round to the session's checkpoint folder, so lineage stays short and a lost
+executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -18,13 +23,50 @@ from pyspark.sql import functions as F
 from benefactor.sources.storage import checkpoint_root
 
 
+def _link_stars(e: DataFrame) -> DataFrame:
+    """Edges (hi, lo), hi > lo, from each link's smallest node to its other nodes."""
+    centre = e.groupBy("l").agg(F.min("n").alias("m"))
+    return (
+        e.join(centre, "l")
+        .where(F.col("n") != F.col("m"))
+        .select(F.col("n").alias("hi"), F.col("m").alias("lo"))
+        .distinct()
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Each node's larger neighbours are re-linked to the node's smallest neighbour (or itself)."""
+    both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+        edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
+    )
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (
+        both.where(F.col("v") > F.col("u"))
+        .join(smallest, "u")
+        .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node and its smaller neighbours are linked to the smallest of them."""
+    smallest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    rewired = (
+        edges.join(smallest, "hi")
+        .where(F.col("lo") != F.col("m"))
+        .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    )
+    return rewired.unionByName(smallest.select("hi", F.col("m").alias("lo"))).distinct()
+
+
 def connected_components(
-    edges: DataFrame, node: str, link: str, max_rounds: int = 200
+    edges: DataFrame, node: str, link: str, max_rounds: int = 100
 ) -> DataFrame:
     """(``node``, ``component``): the smallest node of each node's component.
 
-    Nodes without links do not appear.  Raises if the labels have not settled
-    after ``max_rounds`` rounds rather than return a partial answer.
+    Nodes without links do not appear; a node alone on its links is its own
+    component.  Raises if the edges have not settled after ``max_rounds``
+    rounds rather than return a partial answer.
     """
     checkpoint_root(edges.sparkSession)
     e = (
@@ -33,16 +75,17 @@ def connected_components(
         .distinct()
         .checkpoint()
     )
-    labels = e.select("n").distinct().withColumn("c", F.col("n"))
+    current = _link_stars(e).checkpoint()
+    size = current.count()
     for _ in range(max_rounds):
-        link_min = e.join(labels, "n").groupBy("l").agg(F.min("c").alias("lc"))
-        node_min = e.join(link_min, "l").groupBy("n").agg(F.min("lc").alias("nc"))
-        moved = labels.join(node_min, "n", "left").select(
-            "n",
-            F.least("c", F.coalesce("nc", "c")).alias("c"),
-            (F.coalesce("nc", "c") < F.col("c")).alias("moved"),
-        ).checkpoint()
-        labels = moved.select("n", "c")
-        if moved.where("moved").limit(1).count() == 0:
-            return labels.select(F.col("n").alias(node), F.col("c").alias("component"))
+        following = _small_star(_large_star(current)).checkpoint()
+        following_size = following.count()
+        settled = following_size == size and following.subtract(current).limit(1).count() == 0
+        current, size = following, following_size
+        if settled:
+            nodes = e.select("n").distinct()
+            star = current.select(F.col("hi").alias("n"), F.col("lo").alias("c"))
+            return nodes.join(star, "n", "left").select(
+                F.col("n").alias(node), F.coalesce("c", "n").alias("component")
+            )
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

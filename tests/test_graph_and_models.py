@@ -1,6 +1,7 @@
 """Connected components against a union-find, and the learned and fuzzy jobs."""
 
 import datetime as dt
+import random
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -42,6 +43,21 @@ def test_components_match_union_find(spark):
     assert got == union_find(edges)
 
 
+def test_components_match_union_find_on_random_graphs(spark):
+    rng = random.Random(7)
+    edges = []
+    for g in range(3):
+        nodes = [f"g{g}-{i:03d}" for i in range(150)]
+        links = [f"g{g}-L{j:02d}" for j in range(60)]
+        edges += [(rng.choice(nodes), rng.choice(links)) for _ in range(120)]
+    # A long path whose node names run against its order.
+    path = [f"p{rng.randrange(10**6):06d}-{i}" for i in range(40)]
+    edges += [(path[i], f"P{i}") for i in range(40)] + [(path[i + 1], f"P{i}") for i in range(39)]
+    df = spark.createDataFrame(edges, "node string, link string")
+    got = {r["node"]: r["component"] for r in connected_components(df, "node", "link").collect()}
+    assert got == union_find(edges)
+
+
 def test_lapse_model_ranks_2024_givers(spark, sf001):
     scores = models.donor_lapse_model(spark, sf001)
     paid = ops.filter_paid(common.donations(spark, sf001))
