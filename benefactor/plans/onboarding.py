@@ -8,7 +8,7 @@ current by merging export batches one by one with recorded progress.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from benefactor.functions.dates import utc_date
@@ -77,6 +77,17 @@ QA_HEADERS = {"cb_constituent_id": "CB Constituent ID", "issue_code": "Issue Cod
 TAG_HEADERS = {"cb_tag_name": "CB Tag Name", "cb_tag_count": "CB Tag Count"}
 
 
+def _write_counted(df: DataFrame, path: str, single_file: bool = False) -> int:
+    """Write ``df`` as a report and return its row count, observed during the write.
+
+    The count is an observed metric of the final stage (above any sort), so
+    it costs no second pass over the data.
+    """
+    rows = Observation()
+    write_csv(df.observe(rows, F.count(F.lit(1)).alias("rows")), path, single_file=single_file)
+    return int(rows.get["rows"])
+
+
 def run_import(
     spark: SparkSession,
     constituents: DataFrame,
@@ -87,39 +98,32 @@ def run_import(
 ) -> DataFrame:
     """Write the import table, its QA report and the tag report under ``out_dir``.
 
-    Returns (output, rows) for the three files.  The import table is cached
-    once and feeds both its file and the QA rules; QA never blocks the
-    import, which is written first.  Each output is written completely
-    before it replaces an earlier one, so a rerun after a stop rewrites all
-    three and never leaves a partial file.
+    Returns (output, rows) for the three files, counted while they are
+    written.  The import table is cached once and feeds both its file and
+    the QA rules; QA never blocks the import, which is written first.  Each
+    output is written completely before it replaces an earlier one, so a
+    rerun after a stop rewrites all three and never leaves a partial file.
     """
     renamer = TagRenamer(snapshots_mapping)
     table = build_import_table(constituents, emails, donations, renamer).persist()
     try:
         ordered = table.orderBy("source_row")
-        write_csv(
+        n_import = _write_counted(
             ordered.select(*[F.col(c).alias(header_name(c)) for c in IMPORT_TABLE_COLUMNS]),
             f"{out_dir}/constituents",
         )
-        n_import = table.count()
-        issues = quality.qa_report(table.withColumnRenamed("source_row", "_row")).persist()
-        try:
-            write_csv(
-                issues.select(*[F.col(k).alias(v) for k, v in QA_HEADERS.items()]),
-                f"{out_dir}/qa",
-                single_file=False,
-            )
-            n_qa = issues.count()
-        finally:
-            issues.unpersist()
+        issues = quality.qa_report(table.withColumnRenamed("source_row", "_row"))
+        n_qa = _write_counted(
+            issues.select(*[F.col(k).alias(v) for k, v in QA_HEADERS.items()]),
+            f"{out_dir}/qa",
+            single_file=False,
+        )
     finally:
         table.unpersist()
-    tags = tag_counts(tag_pairs(constituents, renamer)).persist()
-    try:
-        write_csv(tags.select(*[F.col(k).alias(v) for k, v in TAG_HEADERS.items()]), f"{out_dir}/tags")
-        n_tags = tags.count()
-    finally:
-        tags.unpersist()
+    tags = tag_counts(tag_pairs(constituents, renamer))
+    n_tags = _write_counted(
+        tags.select(*[F.col(k).alias(v) for k, v in TAG_HEADERS.items()]), f"{out_dir}/tags"
+    )
     return spark.createDataFrame(
         [("constituents", n_import), ("qa", n_qa), ("tags", n_tags)], "output string, rows long"
     )
