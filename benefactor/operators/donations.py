@@ -86,6 +86,23 @@ def latest_order_key(ts: str = "ts", source_row: str = "source_row"):
     return F.when(t.isNotNull(), key.cast("decimal(38,0)"))
 
 
+def first_order_key(ts: str = "ts", source_row: str = "source_row"):
+    """Ordering key of a dated gift: earlier time first, then smaller ``source_row``.
+
+    The mirror of :func:`latest_order_key` for ``min`` and ``min_by``.
+    """
+    t = F.col(ts)
+    micros = (
+        (F.unix_date(t.cast("date")).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60)
+        * F.lit(1_000_000)
+        + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    )
+    key = micros.cast("decimal(38,0)") * F.lit(Decimal(_ROW_SPAN)).cast("decimal(21,0)") + F.col(
+        source_row
+    ).cast("decimal(38,0)")
+    return F.when(t.isNotNull(), key.cast("decimal(38,0)"))
+
+
 def latest_aggregates(ts: str = "ts", amount: str = "amount", source_row: str = "source_row"):
     """(latest_ts, latest_amount) aggregate columns over gifts of one group."""
     key = latest_order_key(ts, source_row)

@@ -175,6 +175,44 @@ def campaign_paid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def campaign_first_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New donors per campaign of their first gift, and how many gave again within a year.
+
+    A donor's first gift is the earliest dated paid gift (ties: smallest
+    ``source_row``); its cleaned campaign (null when none) acquired the
+    donor.  The donor gave again when another paid gift row is dated no later
+    than one calendar year after the first.  A re-delivered copy of the first
+    row (same ``source_row``) is not a second gift.
+
+    Plan: the first gift per donor is one grouped ``min_by`` on a single
+    ordering key (partial aggregation absorbs a hot donor); the dated gifts
+    then meet that one row per donor in one equi-join, which adaptive
+    execution splits for a hot donor, and two hash aggregations (per donor,
+    then per campaign) finish the count.  The first gift always meets
+    itself, so every donor survives the inner join.
+    """
+    p = _paid(spark, data_dir, clean_text(F.col("campaign")).alias("campaign")).where(
+        F.col("patron_id").isNotNull() & F.col("ts").isNotNull()
+    )
+    first = p.groupBy("patron_id").agg(
+        F.min_by(F.struct("campaign", "ts", "source_row"), ops.first_order_key()).alias("f")
+    )
+    later = (F.col("source_row") != F.col("f.source_row")) & (
+        F.col("ts") <= F.col("f.ts") + F.make_ym_interval(F.lit(1), F.lit(0))
+    )
+    per_donor = (
+        p.select("patron_id", "source_row", "ts")
+        .join(first, "patron_id")
+        .groupBy("patron_id", F.col("f.campaign").alias("campaign"))
+        .agg(F.max(later.cast("int")).alias("gave_again"))
+    )
+    return per_donor.groupBy("campaign").agg(
+        F.count(F.lit(1)).alias("new_donors"),
+        F.sum("gave_again").cast("long").alias("gave_again_within_year"),
+        (F.sum("gave_again") / F.count(F.lit(1))).cast("double").alias("second_gift_rate"),
+    )
+
+
 def donor_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Donors of each first-gift year who give again in each later year."""
     p = _paid(spark, data_dir).where(F.col("patron_id").isNotNull())

@@ -73,6 +73,23 @@ CAMPAIGN_PAID_TOTALS_SQL = f"""WITH {PAID_ROWS_CTE}
 SELECT campaign, count(*) AS gifts, CAST(sum(amount) AS {T}) AS amount_total, count(DISTINCT patron_id) AS donors
 FROM paid GROUP BY campaign"""
 
+CAMPAIGN_FIRST_GIFTS_SQL = f"""WITH {PAID_ROWS_CTE},
+dated AS (SELECT * FROM paid WHERE patron_id IS NOT NULL AND ts IS NOT NULL),
+firsts AS (
+  SELECT patron_id, campaign, ts AS first_ts, source_row AS first_row FROM (
+    SELECT *, row_number() OVER (PARTITION BY patron_id ORDER BY ts, source_row) AS rn FROM dated
+  ) WHERE rn = 1
+),
+marked AS (
+  SELECT f.campaign, EXISTS (
+    SELECT 1 FROM dated d WHERE d.patron_id = f.patron_id AND d.source_row <> f.first_row
+      AND d.ts <= f.first_ts + INTERVAL 1 YEAR
+  ) AS gave_again FROM firsts f
+)
+SELECT campaign, count(*) AS new_donors, count(*) FILTER (WHERE gave_again) AS gave_again_within_year,
+  CAST(count(*) FILTER (WHERE gave_again) AS DOUBLE) / count(*) AS second_gift_rate
+FROM marked GROUP BY campaign"""
+
 DONOR_RETENTION_BY_COHORT_SQL = f"""WITH {PAID_ROWS_CTE},
 dy AS (SELECT DISTINCT patron_id, CAST(year(ts) AS INTEGER) AS year FROM paid WHERE patron_id IS NOT NULL AND ts IS NOT NULL),
 co AS (SELECT patron_id, min(year) AS cohort FROM dy GROUP BY patron_id),

@@ -40,6 +40,7 @@ REFERENCE = {
     "donation_status_summary": (giving.donation_status_summary, gs.DONATION_STATUS_SUMMARY_SQL),
     "yearly_paid_totals": (giving.yearly_paid_totals, gs.YEARLY_PAID_TOTALS_SQL),
     "campaign_paid_totals": (giving.campaign_paid_totals, gs.CAMPAIGN_PAID_TOTALS_SQL),
+    "campaign_first_gifts": (giving.campaign_first_gifts, gs.CAMPAIGN_FIRST_GIFTS_SQL),
     "donor_retention_by_cohort": (giving.donor_retention_by_cohort, gs.DONOR_RETENTION_BY_COHORT_SQL),
     "monthly_paid_rolling": (giving.monthly_paid_rolling, gs.MONTHLY_PAID_ROLLING_SQL),
     "gift_size_bands": (giving.gift_size_bands, gs.GIFT_SIZE_BANDS_SQL),

@@ -133,3 +133,29 @@ def test_full_run_counts_match_outputs(spark, sf0001, scratch):
     back = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(out + "/constituents")
     assert back.count() == counts["constituents"]
     assert back.columns[:2] == ["CB Constituent ID", "CB Constituent Type"]
+
+
+def test_campaign_first_gifts_on_made_up_gifts(spark, scratch):
+    rows = [
+        # a: first gift on Feb 29; a gift exactly one year later (Feb 28) counts.
+        (1, "a", "$10.00", "2020-02-29", "Spring", "Paid"),
+        (2, "a", "$5.00", "2021-02-28", "Gala", "paid"),
+        # b: a re-delivered copy of the first row is not a second gift; too-late gift.
+        (3, "b", "$7.00", "2019-05-01", None, " PAID "),
+        (3, "b", "$7.00", "2019-05-01", None, " PAID "),
+        (4, "b", "$7.00", "2020-05-02", "Gala", "Paid"),
+        # c: two gifts at the same moment: the smaller source_row is first, the other is a second gift.
+        (6, "c", "$1.00", "2022-01-01T09:00:00", "Gala", "Paid"),
+        (5, "c", "$1.00", "2022-01-01 09:00:00", "Spring", "Paid"),
+        # d: undated and refunded gifts are ignored; the first dated paid gift counts.
+        (7, "d", "$3.00", "not a date", "Spring", "Paid"),
+        (8, "d", "$3.00", "2023-03-03", "Spring", "Refunded"),
+        (9, "d", "tbd", "2023-04-04", "  Gala ", "Paid"),
+        (10, None, "$2.00", "2023-04-04", "Gala", "Paid"),
+    ]
+    folder = os.path.join(scratch, "gifts")
+    spark.createDataFrame(
+        rows, "source_row long, patron_id string, donation_amount string, donation_date string, campaign string, status string"
+    ).write.parquet(f"{folder}/donations.parquet")
+    got = {r["campaign"]: tuple(r)[1:] for r in giving.campaign_first_gifts(spark, folder).collect()}
+    assert got == {"Spring": (2, 2, 1.0), "Gala": (1, 0, 0.0), None: (1, 0, 0.0)}
