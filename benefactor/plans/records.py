@@ -20,6 +20,43 @@ def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_records(spark, data_dir)
 
 
+def import_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export rows the import drops, with the row it keeps instead and what differs.
+
+    One row per dropped (cleaned non-null ID, ``source_row``): ``kept_row``
+    is the row the import keeps for that ID, and ``differing`` lists the
+    cleaned import columns whose values differ between the two (nulls
+    compared as values), in column order.  A dropped row that differs in the
+    names is usually a second person sharing the ID, whose record the import
+    silently loses.  Copies of a row (same ``source_row``) appear once, and a
+    copy of the kept row is not a dropped row.
+
+    The output is long (one row per dropped row), never a list per ID, so an
+    ID used on a large share of all rows is no single task; the kept side is
+    one row per ID and meets the rows in an equi-join that adaptive
+    execution splits for a hot ID.
+    """
+    conformed = records.conform_columns(common.constituents(spark, data_dir)).where(
+        F.col("patron_id").isNotNull()
+    )
+    kept = records.dedupe_keep_first(conformed)
+    fields = [c for c in records.IMPORT_COLUMNS if c != "patron_id"]
+    k = kept.select("patron_id", F.col("source_row").alias("kept_row"),
+                    *[F.col(c).alias(f"_k_{c}") for c in fields])
+    differs = F.filter(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_k_{c}")), F.lit(c)) for c in fields]),
+        lambda x: x.isNotNull(),
+    )
+    # Copies are collapsed after the join, on the dropped rows only; the join
+    # output is already partitioned by ID, so this needs no further shuffle.
+    return (
+        conformed.join(k, "patron_id")
+        .where(F.col("source_row") != F.col("kept_row"))
+        .select("patron_id", "source_row", "kept_row", differs.alias("differing"))
+        .dropDuplicates(["patron_id", "source_row"])
+    )
+
+
 def classify_constituent(spark: SparkSession, data_dir: str) -> DataFrame:
     """'Person' or 'Company' for each kept record."""
     return records.with_type_and_masks(kept_records(spark, data_dir)).select("patron_id", "cb_type")

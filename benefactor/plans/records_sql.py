@@ -36,3 +36,18 @@ ORPHAN_CHILD_ROWS_SQL = f"""WITH ids AS (
 )
 SELECT c.* FROM children c
 WHERE c.patron_id IS NULL OR NOT EXISTS (SELECT 1 FROM ids WHERE ids.patron_id = c.patron_id)"""
+
+IMPORT_ROW_LINEAGE_SQL = f"""WITH {KEPT_CTE},
+d AS (SELECT DISTINCT * FROM conformed WHERE patron_id IS NOT NULL)
+SELECT d.patron_id, d.source_row, k.source_row AS kept_row, list_filter([
+    CASE WHEN d.first_name IS DISTINCT FROM k.first_name THEN 'first_name' END,
+    CASE WHEN d.last_name IS DISTINCT FROM k.last_name THEN 'last_name' END,
+    CASE WHEN d.date_entered IS DISTINCT FROM k.date_entered THEN 'date_entered' END,
+    CASE WHEN d.primary_email IS DISTINCT FROM k.primary_email THEN 'primary_email' END,
+    CASE WHEN d.company IS DISTINCT FROM k.company THEN 'company' END,
+    CASE WHEN d.salutation IS DISTINCT FROM k.salutation THEN 'salutation' END,
+    CASE WHEN d.title IS DISTINCT FROM k.title THEN 'title' END,
+    CASE WHEN d.tags IS DISTINCT FROM k.tags THEN 'tags' END
+  ], lambda x: x IS NOT NULL) AS differing
+FROM d JOIN kept k ON k.patron_id = d.patron_id
+WHERE d.source_row <> k.source_row"""

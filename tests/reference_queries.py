@@ -28,6 +28,7 @@ REFERENCE = {
     "classify_constituent": (records.classify_constituent, rs.CLASSIFY_CONSTITUENT_SQL),
     "mask_names_by_type": (records.mask_names_by_type, rs.MASK_NAMES_BY_TYPE_SQL),
     "raw_duplicate_ids": (records.raw_duplicate_ids, rs.RAW_DUPLICATE_IDS_SQL),
+    "import_row_lineage": (records.import_row_lineage, rs.IMPORT_ROW_LINEAGE_SQL),
     "repeated_deliveries": (records.repeated_deliveries, rs.REPEATED_DELIVERIES_SQL),
     "orphan_child_rows": (records.orphan_child_rows, rs.ORPHAN_CHILD_ROWS_SQL),
     "filter_paid": (giving.filter_paid, gs.FILTER_PAID_SQL),
