@@ -357,6 +357,53 @@ def yearly_donor_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("change", (F.col("amount") - F.col("prev_amount")).cast(TOTAL_TYPE))
 
 
+# Donor-flow categories, in report column order.
+DONOR_FLOW = ("new", "reactivated", "upgraded", "unchanged", "downgraded", "lapsed")
+
+
+def donor_upgrade_downgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Donor flow per calendar year against the year before.
+
+    A donor giving in a year is *new* in its first year of giving,
+    *reactivated* when it gave before but not the year before, and otherwise
+    *upgraded*, *unchanged* or *downgraded* as its paid amount (the same
+    yearly amount as ``yearly_donor_change``) rose, stayed or fell.  A donor
+    who gave the year before but not this year is *lapsed* this year, for
+    years up to the last year with gifts.  One row per year with counts.
+
+    Donor-years come from one grouped aggregation; the per-donor windows
+    then hold at most one row per calendar year, so a hot donor is a few
+    rows, not a hot task.
+    """
+    p = _paid(spark, data_dir).where(F.col("patron_id").isNotNull())
+    yearly = p.groupBy("patron_id", F.year("ts").alias("year")).agg(
+        F.coalesce(_sum_total(), F.lit(0).cast(TOTAL_TYPE)).alias("amount")
+    ).where(F.col("year").isNotNull())
+    last_year = yearly.agg(F.max("year")).first()[0]
+    w = Window.partitionBy("patron_id").orderBy("year")
+    prev_year, prev_amount = F.lag("year").over(w), F.lag("amount").over(w)
+    next_year = F.lead("year").over(w)
+    flagged = yearly.select(
+        "year",
+        F.when(prev_year.isNull(), F.lit("new"))
+        .when(prev_year < F.col("year") - 1, F.lit("reactivated"))
+        .when(F.col("amount") > prev_amount, F.lit("upgraded"))
+        .when(F.col("amount") < prev_amount, F.lit("downgraded"))
+        .otherwise(F.lit("unchanged"))
+        .alias("flow"),
+        (next_year.isNull() | (next_year > F.col("year") + 1)).alias("lapses_next"),
+    )
+    giving = flagged.select("year", "flow")
+    lapsed = flagged.where(
+        F.col("lapses_next") & (F.col("year") + 1 <= F.lit(last_year))
+    ).select((F.col("year") + 1).alias("year"), F.lit("lapsed").alias("flow"))
+    return (
+        giving.unionByName(lapsed)
+        .groupBy("year")
+        .agg(*[F.count(F.when(F.col("flow") == F.lit(f), 1)).alias(f) for f in DONOR_FLOW])
+    )
+
+
 def top_donors_per_year(spark: SparkSession, data_dir: str, k: int = TOP_DONORS_PER_YEAR_K) -> DataFrame:
     """The k largest paid givers of each gift year (ties by ID)."""
     p = _paid(spark, data_dir).where(F.col("patron_id").isNotNull())

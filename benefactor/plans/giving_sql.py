@@ -137,6 +137,32 @@ y AS (SELECT patron_id, CAST(year(ts) AS INTEGER) AS year, CAST(coalesce(sum(amo
 SELECT a.patron_id, a.year, a.amount, p.amount AS prev_amount, CAST(a.amount - p.amount AS {T}) AS change
 FROM y a LEFT JOIN y p ON p.patron_id = a.patron_id AND p.year = a.year - 1"""
 
+DONOR_UPGRADE_DOWNGRADE_SQL = f"""WITH {PAID_ROWS_CTE},
+y AS (SELECT patron_id, CAST(year(ts) AS INTEGER) AS year, CAST(coalesce(sum(amount), 0) AS {T}) AS amount
+      FROM paid WHERE patron_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2),
+last AS (SELECT max(year) AS last_year FROM y),
+flows AS (
+  SELECT a.year, CASE
+    WHEN NOT EXISTS (SELECT 1 FROM y e WHERE e.patron_id = a.patron_id AND e.year < a.year) THEN 'new'
+    WHEN p.patron_id IS NULL THEN 'reactivated'
+    WHEN a.amount > p.amount THEN 'upgraded'
+    WHEN a.amount < p.amount THEN 'downgraded'
+    ELSE 'unchanged' END AS flow
+  FROM y a LEFT JOIN y p ON p.patron_id = a.patron_id AND p.year = a.year - 1
+  UNION ALL
+  SELECT a.year + 1, 'lapsed' FROM y a, last
+  WHERE a.year + 1 <= last.last_year
+    AND NOT EXISTS (SELECT 1 FROM y n WHERE n.patron_id = a.patron_id AND n.year = a.year + 1)
+)
+SELECT year,
+  count(*) FILTER (WHERE flow = 'new') AS new,
+  count(*) FILTER (WHERE flow = 'reactivated') AS reactivated,
+  count(*) FILTER (WHERE flow = 'upgraded') AS upgraded,
+  count(*) FILTER (WHERE flow = 'unchanged') AS unchanged,
+  count(*) FILTER (WHERE flow = 'downgraded') AS downgraded,
+  count(*) FILTER (WHERE flow = 'lapsed') AS lapsed
+FROM flows GROUP BY year"""
+
 TOP_DONORS_PER_YEAR_SQL = f"""WITH {PAID_ROWS_CTE},
 s AS (SELECT CAST(year(ts) AS INTEGER) AS year, patron_id, CAST(sum(amount) AS {T}) AS amount FROM paid
       WHERE patron_id IS NOT NULL AND ts IS NOT NULL AND amount IS NOT NULL GROUP BY 1, 2)

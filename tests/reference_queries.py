@@ -48,6 +48,7 @@ REFERENCE = {
     "refund_rate_by_campaign": (giving.refund_rate_by_campaign, gs.REFUND_RATE_BY_CAMPAIGN_SQL),
     "lapsed_donors": (giving.lapsed_donors, gs.LAPSED_DONORS_SQL),
     "yearly_donor_change": (giving.yearly_donor_change, gs.YEARLY_DONOR_CHANGE_SQL),
+    "donor_upgrade_downgrade": (giving.donor_upgrade_downgrade, gs.DONOR_UPGRADE_DOWNGRADE_SQL),
     "top_donors_per_year": (giving.top_donors_per_year, gs.TOP_DONORS_PER_YEAR_SQL),
     "top_donors": (giving.top_donors, gs.TOP_DONORS_SQL),
     "donor_giving_summary": (giving.donor_giving_summary, gs.DONOR_GIVING_SUMMARY_SQL),

@@ -159,3 +159,13 @@ def test_campaign_first_gifts_on_made_up_gifts(spark, scratch):
     ).write.parquet(f"{folder}/donations.parquet")
     got = {r["campaign"]: tuple(r)[1:] for r in giving.campaign_first_gifts(spark, folder).collect()}
     assert got == {"Spring": (2, 2, 1.0), "Gala": (1, 0, 0.0), None: (1, 0, 0.0)}
+
+
+def test_donor_flow_balances_from_year_to_year(spark, sf001):
+    flow = {r["year"]: r for r in giving.donor_upgrade_downgrade(spark, sf001).collect()}
+    givers = {y: r["new"] + r["reactivated"] + r["upgraded"] + r["unchanged"] + r["downgraded"] for y, r in flow.items()}
+    years = sorted(flow)
+    assert flow[years[0]]["lapsed"] == 0 and flow[years[0]]["new"] == givers[years[0]]
+    for y in years[1:]:
+        retained = flow[y]["upgraded"] + flow[y]["unchanged"] + flow[y]["downgraded"]
+        assert givers[y - 1] == retained + flow[y]["lapsed"]
