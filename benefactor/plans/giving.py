@@ -379,7 +379,6 @@ def donor_upgrade_downgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     yearly = p.groupBy("patron_id", F.year("ts").alias("year")).agg(
         F.coalesce(_sum_total(), F.lit(0).cast(TOTAL_TYPE)).alias("amount")
     ).where(F.col("year").isNotNull())
-    last_year = yearly.agg(F.max("year")).first()[0]
     w = Window.partitionBy("patron_id").orderBy("year")
     prev_year, prev_amount = F.lag("year").over(w), F.lag("amount").over(w)
     next_year = F.lead("year").over(w)
@@ -394,13 +393,23 @@ def donor_upgrade_downgrade(spark: SparkSession, data_dir: str) -> DataFrame:
         (next_year.isNull() | (next_year > F.col("year") + 1)).alias("lapses_next"),
     )
     giving = flagged.select("year", "flow")
-    lapsed = flagged.where(
-        F.col("lapses_next") & (F.col("year") + 1 <= F.lit(last_year))
-    ).select((F.col("year") + 1).alias("year"), F.lit("lapsed").alias("flow"))
-    return (
+    lapsed = flagged.where("lapses_next").select(
+        (F.col("year") + 1).alias("year"), F.lit("lapsed").alias("flow")
+    )
+    per_year = (
         giving.unionByName(lapsed)
         .groupBy("year")
-        .agg(*[F.count(F.when(F.col("flow") == F.lit(f), 1)).alias(f) for f in DONOR_FLOW])
+        .agg(
+            *[F.count(F.when(F.col("flow") == F.lit(f), 1)).alias(f) for f in DONOR_FLOW],
+            F.count(F.when(F.col("flow") != F.lit("lapsed"), 1)).alias("_givers"),
+        )
+    )
+    # One row per calendar year: the last year with gifts bounds the lapses.
+    last_year = F.max(F.when(F.col("_givers") > 0, F.col("year"))).over(Window.partitionBy())
+    return (
+        per_year.withColumn("_last", last_year)
+        .where(F.col("year") <= F.col("_last"))
+        .drop("_givers", "_last")
     )
 
 
