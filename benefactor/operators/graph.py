@@ -1,18 +1,14 @@
-"""Connected components of a node-link graph by alternating star contraction.
-
-Edges are (node, link) pairs: two nodes are connected when they share a
-link (an email address, a blocking key, ...).  Each link first becomes a
-star from its smallest node to its other nodes (a grouped ``min`` and a join
-back, never all pairs of a link), so the node graph has no more edges than
-the input.  The large-star and small-star steps of Kiveris et al.,
-"Connected Components in MapReduce and Beyond" (2014), then alternate until
-the edge set stops changing; every component is then a star around its
-smallest node, after O(log^2 n) rounds rather than one round per hop of the
-longest path.  Each step is a grouped ``min`` (partial aggregation before
-the shuffle, so a hub node is one key per task) and a join that adaptive
-execution splits when one node is hot.  Edge sets are checkpointed every
-round to the session's checkpoint folder, so lineage stays short and a lost
-executor recomputes at most one round.
+"""Connected components by alternating star contraction.
+
+The large-star and small-star steps of Kiveris et al., "Connected Components
+in MapReduce and Beyond" (2014), alternate until the edge set stops changing;
+every component is then a star around its smallest node, after O(log^2 n)
+rounds rather than one round per hop of the longest path.
+
+Each step is a grouped ``min`` (combined before the shuffle, so a hub node is
+one row per task) followed by a join back to the edges.  The minima are
+written as a table first: both sides of the join are then plain shuffles,
+which adaptive execution splits when one node holds many edges.
 """
 
 from __future__ import annotations
@@ -20,26 +16,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from benefactor.sources.storage import checkpoint_root
+from benefactor.sources.storage import Stages
 
 
-def _link_stars(e: DataFrame) -> DataFrame:
-    """Edges (hi, lo), hi > lo, from each link's smallest node to its other nodes."""
-    centre = e.groupBy("l").agg(F.min("n").alias("m"))
-    return (
-        e.join(centre, "l")
-        .where(F.col("n") != F.col("m"))
-        .select(F.col("n").alias("hi"), F.col("m").alias("lo"))
-        .distinct()
-    )
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and order-free hash of an edge set: equal for equal sets."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first())
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, stages: Stages, tag: str) -> DataFrame:
     """Each node's larger neighbours are re-linked to the node's smallest neighbour (or itself)."""
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest = stages.keep(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), tag)
     return (
         both.where(F.col("v") > F.col("u"))
         .join(smallest, "u")
@@ -48,9 +38,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, stages: Stages, tag: str) -> DataFrame:
     """Each node and its smaller neighbours are linked to the smallest of them."""
-    smallest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    smallest = stages.keep(edges.groupBy("hi").agg(F.min("lo").alias("m")), tag)
     rewired = (
         edges.join(smallest, "hi")
         .where(F.col("lo") != F.col("m"))
@@ -59,33 +49,54 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return rewired.unionByName(smallest.select("hi", F.col("m").alias("lo"))).distinct()
 
 
+def component_of_edges(edges: DataFrame, a: str, b: str, max_rounds: int = 100) -> DataFrame:
+    """(``node``, ``component``) for every node on an edge between two different nodes.
+
+    ``component`` is the smallest node reachable.  Raises if the edges have not
+    settled after ``max_rounds`` rounds rather than return a partial answer.
+    """
+    stages = Stages(edges.sparkSession, "components")
+    pairs = edges.where(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")
+    )
+    current = stages.keep(pairs.distinct(), "edges-0")
+    before = _fingerprint(current)
+    for i in range(1, max_rounds + 1):
+        large = stages.keep(_large_star(current, stages, f"large-min-{i}"), f"large-{i}")
+        following = stages.keep(_small_star(large, stages, f"small-min-{i}"), f"edges-{i}")
+        after = _fingerprint(following)
+        stages.drop(f"large-min-{i}", f"large-{i}", f"small-min-{i}", f"edges-{i - 1}")
+        current = following
+        if after == before:
+            centres = current.select(F.col("lo").alias("node"), F.col("lo").alias("component"))
+            return current.select(
+                F.col("hi").alias("node"), F.col("lo").alias("component")
+            ).unionByName(centres.distinct())
+        before = after
+    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+
+
 def connected_components(
     edges: DataFrame, node: str, link: str, max_rounds: int = 100
 ) -> DataFrame:
-    """(``node``, ``component``): the smallest node of each node's component.
+    """(``node``, ``component``) where nodes are connected when they share a link.
 
-    Nodes without links do not appear; a node alone on its links is its own
-    component.  Raises if the edges have not settled after ``max_rounds``
-    rounds rather than return a partial answer.
+    A link is an email address, a blocking key, and so on.  Each becomes a star
+    from its smallest node to its other nodes, never all pairs.  Nodes
+    without links do not appear; a node alone on its links is its own component.
     """
-    checkpoint_root(edges.sparkSession)
-    e = (
+    stages = Stages(edges.sparkSession, "links")
+    e = stages.keep(
         edges.select(F.col(node).alias("n"), F.col(link).alias("l"))
         .where(F.col("n").isNotNull() & F.col("l").isNotNull())
+        .distinct(),
+        "links",
+    )
+    centres = stages.keep(e.groupBy("l").agg(F.min("n").alias("m")), "centres")
+    found = component_of_edges(e.join(centres, "l"), "n", "m", max_rounds)
+    return (
+        e.select("n")
         .distinct()
-        .checkpoint()
+        .join(found, F.col("n") == F.col("node"), "left")
+        .select(F.col("n").alias(node), F.coalesce("component", "n").alias("component"))
     )
-    current = _link_stars(e).checkpoint()
-    size = current.count()
-    for _ in range(max_rounds):
-        following = _small_star(_large_star(current)).checkpoint()
-        following_size = following.count()
-        settled = following_size == size and following.subtract(current).limit(1).count() == 0
-        current, size = following, following_size
-        if settled:
-            nodes = e.select("n").distinct()
-            star = current.select(F.col("hi").alias("n"), F.col("lo").alias("c"))
-            return nodes.join(star, "n", "left").select(
-                F.col("n").alias(node), F.coalesce("c", "n").alias("component")
-            )
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

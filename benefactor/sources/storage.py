@@ -12,7 +12,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -50,6 +50,33 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
+class Stages:
+    """Intermediate tables of one run, in a new folder under the checkpoint root.
+
+    A written and reread table cuts the lineage, survives lost executors, and
+    is a plain scan to the planner, so adaptive execution can split a join
+    on it when one key is hot (it cannot when a side is an aggregation).
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = fresh_dir(spark, job)
+        self._made: dict[str, str] = {}
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` and return it as a table read back from storage."""
+        path = f"{self.folder}/{name}-{len(self._made)}"
+        df.write.parquet(path)
+        self._made[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Delete tables this run wrote and no longer reads."""
+        for name in names:
+            fs, path = _fs(self.spark, self._made[name])
+            fs.delete(path, True)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
