@@ -57,6 +57,11 @@ def hash_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * inverses[starts] + lengths)
 
 
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each run of bytes."""
+    return hash_runs(_LETTERS[data], starts, ends)
+
+
 @dataclass
 class Slab:
     """Words of consecutive rows: row ``i`` owns words ``first[i]`` to ``first[i + 1]``."""
@@ -70,8 +75,7 @@ class Slab:
 
     def hashes(self, lower: bool = False) -> np.ndarray:
         """One 64-bit hash per word; ``lower`` folds A-Z first."""
-        data = _LOWER[self.data] if lower else self.data
-        return hash_runs(_LETTERS[data], self.starts, self.ends)
+        return byte_hashes(_LOWER[self.data] if lower else self.data, self.starts, self.ends)
 
 
 def texts_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
