@@ -63,10 +63,10 @@ class Stages:
         self.folder = fresh_dir(spark, job)
         self._made: dict[str, str] = {}
 
-    def keep(self, df: DataFrame, name: str) -> DataFrame:
+    def keep(self, df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
         """Write ``df`` and return it as a table read back from storage."""
         path = f"{self.folder}/{name}-{len(self._made)}"
-        df.write.parquet(path)
+        df.write.option("compression", compression).parquet(path)
         self._made[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
