@@ -7,12 +7,14 @@ bin borrows from a filled one chosen by a fixed random order of its own
 Bins are grouped into bands, and documents that agree on a whole band share a
 bucket.
 
-Candidates of a bucket are stars: each member is paired with at most
-2 * ``CENTRE_DRAWS`` centres, which the bucket's own key picks, so pairs grow
-with the number of members and never with its square.  A small bucket has
-every member as a centre; a large group shares many buckets, each with other
-centres.  Every candidate pair is confirmed on the full shingle sets.
-Documents with equal sets are one node throughout, however many there are.
+Candidates of a bucket are stars, so pairs grow with the number of members and
+never with its square.  The first star's centre is the member that shares the most
+buckets with others: of texts copied with changes that is the original, or what
+comes closest to it.  Only buckets whose members are still in different groups
+after that go on, each with up to 2 * ``CENTRE_DRAWS`` further centres that its own
+key picks; a large group shares many buckets, each with other centres.  Every
+candidate pair is confirmed on the full shingle sets.  Documents with equal
+sets are one node throughout, however many there are.
 """
 
 from __future__ import annotations
@@ -133,8 +135,27 @@ def _confirm(percent: int):
     return run
 
 
-def _candidate_pairs(members: DataFrame, stages: Stages) -> DataFrame:
+def _pairs(members: DataFrame, centres: DataFrame) -> DataFrame:
     """Distinct pairs (a < b) of each bucket's members with its centres."""
+    return (
+        members.join(centres, "bucket")
+        .where(F.col("doc") != F.col("centre"))
+        .select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b"))
+        .distinct()
+    )
+
+
+def _first_centres(members: DataFrame, stages: Stages) -> DataFrame:
+    """Each bucket's member with the most company over all its buckets."""
+    company = stages.keep(members.groupBy("doc").agg(F.sum("size").alias("company")), "company")
+    return (
+        members.join(company, "doc")
+        .groupBy("bucket")
+        .agg(F.max(F.struct("company", "doc"))["doc"].alias("centre"))
+    )
+
+
+def _further_centres(members: DataFrame) -> DataFrame:
     picks = []
     for i in range(CENTRE_DRAWS):
         # XOR with a key of the bucket orders its members at random; a second XOR restores them.
@@ -142,15 +163,22 @@ def _candidate_pairs(members: DataFrame, stages: Stages) -> DataFrame:
         mixed = F.col("doc").bitwiseXOR(key)
         picks += [F.min(mixed).bitwiseXOR(key), F.max(mixed).bitwiseXOR(key)]
     centres = members.groupBy("bucket").agg(F.array_distinct(F.array(*picks)).alias("centres"))
-    centres = stages.keep(centres.select("bucket", F.explode("centres").alias("centre")), "centres")
+    return centres.select("bucket", F.explode("centres").alias("centre"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return (
-        members.join(centres, "bucket")
-        .where(F.col("doc") != F.col("centre"))
-        .select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b"))
-        .distinct()
+        pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("left_set")), "a")
+        .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("right_set")), "b")
+        .mapInArrow(_confirm(percent), "a long, b long")
     )
 
 
+def _grouped(links: DataFrame, stages: Stages, name: str) -> DataFrame:
+    """(``doc``, ``component``) of all documents on a link."""
+    return stages.keep(component_of_edges(links, "a", "b").withColumnRenamed("node", "doc"), name)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` of their union or more.
 
@@ -178,25 +206,34 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         .select("doc", F.explode("bands").alias("bucket"))
     )
     banded = stages.keep(banded, "banded")
-    shared = banded.groupBy("bucket").agg(F.min("doc").alias("x"), F.max("doc").alias("y"))
-    shared = stages.keep(shared.where("x < y").select("bucket"), "shared")
-    members = stages.keep(banded.join(shared, "bucket").select("bucket", "doc"), "members")
-    pairs = stages.keep(_candidate_pairs(members, stages), "pairs")
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("size"))
+    shared = stages.keep(shared.where("size > 1"), "shared")
+    members = stages.keep(banded.join(shared, "bucket").select("bucket", "doc", "size"), "members")
+    near = members.select(F.col("doc").alias("doc_id")).distinct()
     sets = stages.keep(
-        texts.join(wanted, "doc_id", "left_semi").mapInArrow(_pack_sets, "doc long, shingles binary"),
+        texts.join(near, "doc_id", "left_semi").mapInArrow(_pack_sets, "doc long, shingles binary"),
         "sets",
     )
-    links = stages.keep(
-        pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("left_set")), "a")
-        .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("right_set")), "b")
-        .mapInArrow(_confirm(percent), "a long, b long"),
-        "links",
-    )
-    stages.drop("banded", "shared", "members", "centres", "pairs", "sets")
+    pairs = stages.keep(_pairs(members, stages.keep(_first_centres(members, stages), "centres")), "pairs")
+    links = stages.keep(_confirmed(pairs, sets, percent), "links")
+    groups = _grouped(links, stages, "groups")
 
-    groups = component_of_edges(links, "a", "b").withColumnRenamed("node", "doc")
+    placed = members.join(groups, "doc", "left").select(
+        "bucket", "doc", F.coalesce("component", "doc").alias("component")
+    )
+    placed = stages.keep(placed, "placed")
+    apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+    apart = stages.keep(apart.where("x < y").select("bucket"), "apart")
+    placed = stages.keep(placed.join(apart, "bucket"), "placed-apart")
+    further = _pairs(placed, stages.keep(_further_centres(placed), "further-centres"))
+    group = placed.select("doc", "component").distinct()
+    further = (
+        further.join(group.toDF("a", "x"), "a").join(group.toDF("b", "y"), "b").where("x != y").select("a", "b")
+    )
+    further = stages.keep(further.exceptAll(pairs), "further-pairs")
+    links = links.unionByName(stages.keep(_confirmed(further, sets, percent), "further-links"))
+    stages.drop("banded", "members", "sets", "placed", "placed-apart")
+    groups = _grouped(links, stages, "all-groups")
     classes = stages.keep(
         classes.join(groups, "doc", "left").select(
             "set_key", F.coalesce("component", "doc").alias("component_id")
@@ -215,9 +252,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The input rows without those that belong to an earlier document's group.
 
-    Of rows that share text and doc_id all stay.  Columns are unchanged.
+    Rows that share a doc_id stay or go together; they go if none of them is
+    kept.  Columns are unchanged.
     """
-    dropped = near_duplicates(docs, percent).where(~F.col("kept")).select("doc_id")
+    verdicts = near_duplicates(docs, percent).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    dropped = verdicts.where(~F.col("kept")).select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
