@@ -8,10 +8,11 @@ Bins are grouped into bands, and documents that agree on a whole band share a
 bucket.
 
 Candidates of a bucket are stars, so pairs grow with the number of members and
-never with its square.  The first star's centre is the member that shares the most
+never with its square.  Every bucket's centre is the member that shares the most
 buckets with others: of texts copied with changes that is the original, or what
-comes closest to it.  Only buckets whose members are still in different groups
-after that go on, each with up to 2 * ``CENTRE_DRAWS`` further centres that its own
+comes closest to it.  A document is first compared with the best centre of all its
+buckets.  Only buckets whose members are still in different groups after that go
+on, with their own centre and up to 2 * ``CENTRE_DRAWS`` others that the bucket's
 key picks; a large group shares many buckets, each with other centres.  Every
 candidate pair is confirmed on the full shingle sets.  Documents with equal
 sets are one node throughout, however many there are.
@@ -145,16 +146,22 @@ def _pairs(members: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
-def _first_centres(members: DataFrame, stages: Stages) -> DataFrame:
+def _centres(members: DataFrame, stages: Stages) -> DataFrame:
     """Each bucket's member with the most company over all its buckets."""
     company = stages.keep(members.groupBy("doc").agg(F.sum("size").alias("company")), "company")
     return (
         members.join(company, "doc")
         .groupBy("bucket")
-        .agg(F.max(F.struct("company", "doc"))["doc"].alias("centre"))
+        .agg(F.max_by("doc", "company").alias("centre"), F.max("company").alias("company"))
     )
 
 
+def _first_pairs(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each document with the one centre of its buckets that has the most company."""
+    best = members.join(centres, "bucket").groupBy("doc").agg(F.max_by("centre", "company").alias("centre"))
+    return best.where("doc != centre").select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct()
+
+
 def _further_centres(members: DataFrame) -> DataFrame:
     picks = []
     for i in range(CENTRE_DRAWS):
@@ -209,12 +216,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size"))
     shared = stages.keep(shared.where("size > 1"), "shared")
     members = stages.keep(banded.join(shared, "bucket").select("bucket", "doc", "size"), "members")
-    near = members.select(F.col("doc").alias("doc_id")).distinct()
+    # Shuffled at any size: the ids grow with the corpus, and so does what a broadcast would hold.
+    near = members.select(F.col("doc").alias("doc_id")).distinct().hint("merge")
     sets = stages.keep(
         texts.join(near, "doc_id", "left_semi").mapInArrow(_pack_sets, "doc long, shingles binary"),
         "sets",
     )
-    pairs = stages.keep(_pairs(members, stages.keep(_first_centres(members, stages), "centres")), "pairs")
+    centres = stages.keep(_centres(members, stages), "centres")
+    pairs = stages.keep(_first_pairs(members, centres), "pairs")
     links = stages.keep(_confirmed(pairs, sets, percent), "links")
     groups = _grouped(links, stages, "groups")
 
@@ -225,7 +234,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
     apart = stages.keep(apart.where("x < y").select("bucket"), "apart")
     placed = stages.keep(placed.join(apart, "bucket"), "placed-apart")
-    further = _pairs(placed, stages.keep(_further_centres(placed), "further-centres"))
+    others = _further_centres(placed).unionByName(centres.join(apart, "bucket").select("bucket", "centre"))
+    further = _pairs(placed, stages.keep(others.distinct(), "further-centres"))
     group = placed.select("doc", "component").distinct()
     further = (
         further.join(group.toDF("a", "x"), "a").join(group.toDF("b", "y"), "b").where("x != y").select("a", "b")
