@@ -66,7 +66,7 @@ def enrich_records(
     typed = with_type_and_masks(kept).withColumn(
         "tag_list", split_tags(F.col("tags"), already_clean=True)
     )
-    typed = renamer.map_lists(typed, "tag_list", row_key=None)
+    typed = renamer.map_lists(typed, "tag_list")
     joined = typed.join(cands, "patron_id", "left").join(giving, "patron_id", "left")
     email1, email2 = pick_emails(F.col("primary_email"), F.col("candidates"))
     return joined.select(

@@ -3,8 +3,7 @@
 The mapping is a small dictionary of tag names.  When it has at most
 ``max_inline`` entries (checked by counting, never assumed) it is inlined as
 a constant ``map`` literal, and renaming is a JVM expression on each row's
-list.  A larger mapping is joined instead: lists are exploded with their
-positions, joined to the mapping and regrouped in order.
+list.  A larger mapping is joined to the distinct lists instead.
 """
 
 from __future__ import annotations
@@ -36,31 +35,20 @@ class TagRenamer:
             self.map_literal = None
 
     # -- row level ------------------------------------------------------------
-    def map_lists(self, df: DataFrame, tags: str = "tags", row_key: str | None = None) -> DataFrame:
+    def map_lists(self, df: DataFrame, tags: str = "tags") -> DataFrame:
         """Replace column ``tags`` (array) by its renamed list, order and repeats kept.
 
-        ``row_key`` must identify rows uniquely when the mapping is joined;
-        without one a key is generated.
+        A mapping too large to inline is joined to the distinct lists, and these to
+        the rows by their contents, so no row needs a number.
         """
         if self.inline:
             return df.withColumn(tags, map_tags_with(F.col(tags), self.map_literal))
-        key = row_key or "_row_key"
-        keyed = df if row_key else df.withColumn(key, F.monotonically_increasing_id())
-        exploded = keyed.select(key, F.posexplode(tags).alias("_pos", "_tag"))
-        renamed = exploded.join(
-            self.mapping.withColumnRenamed("name", "_tag"), "_tag", "left"
-        ).select(key, "_pos", F.coalesce("mapped_name", "_tag").alias("_tag"))
-        lists = renamed.groupBy(key).agg(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("_pos", "_tag"))), lambda s: s["_tag"]
-            ).alias("_mapped")
-        )
-        out = (
-            keyed.join(lists, key, "left")
-            .withColumn(tags, F.coalesce("_mapped", F.array().cast("array<string>")))
-            .drop("_mapped")
-        )
-        return out if row_key else out.drop(key)
+        exploded = df.select(F.col(tags).alias("_list")).distinct().select("_list", F.posexplode("_list").alias("_pos", "_tag"))
+        renamed = exploded.join(self.mapping.withColumnRenamed("name", "_tag"), "_tag", "left")
+        pieces = F.collect_list(F.struct("_pos", F.coalesce("mapped_name", "_tag").alias("_tag")))
+        lists = renamed.groupBy("_list").agg(F.transform(F.array_sort(pieces), lambda s: s["_tag"]).alias("_mapped"))
+        joined = df.withColumn("_list", F.col(tags)).join(lists, "_list", "left")
+        return joined.withColumn(tags, F.coalesce("_mapped", tags)).drop("_list", "_mapped")
 
     # -- pair level -----------------------------------------------------------
     def map_pairs(self, pairs: DataFrame, tag: str = "tag") -> DataFrame:

@@ -184,28 +184,24 @@ def campaign_first_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
     than one calendar year after the first.  A re-delivered copy of the first
     row (same ``source_row``) is not a second gift.
 
-    Plan: the first gift per donor is one grouped ``min_by`` on a single
-    ordering key (partial aggregation absorbs a hot donor); the dated gifts
-    then meet that one row per donor in one equi-join, which adaptive
-    execution splits for a hot donor, and two hash aggregations (per donor,
-    then per campaign) finish the count.  The first gift always meets
-    itself, so every donor survives the inner join.
+    Plan: copies of a row are dropped by ID and row, which spreads a hot donor
+    over all tasks; then the two earliest gifts of each donor, picked inside
+    each task before they meet, tell whether and when the donor gave again.
     """
-    p = _paid(spark, data_dir, clean_text(F.col("campaign")).alias("campaign")).where(
+    gifts = _paid(spark, data_dir, clean_text(F.col("campaign")).alias("campaign")).where(
         F.col("patron_id").isNotNull() & F.col("ts").isNotNull()
     )
-    first = p.groupBy("patron_id").agg(
-        F.min_by(F.struct("campaign", "ts", "source_row"), ops.first_order_key()).alias("f")
-    )
-    later = (F.col("source_row") != F.col("f.source_row")) & (
-        F.col("ts") <= F.col("f.ts") + F.make_ym_interval(F.lit(1), F.lit(0))
-    )
-    per_donor = (
-        p.select("patron_id", "source_row", "ts")
-        .join(first, "patron_id")
-        .groupBy("patron_id", F.col("f.campaign").alias("campaign"))
-        .agg(F.max(later.cast("int")).alias("gave_again"))
-    )
+    gifts = gifts.dropDuplicates(["patron_id", "source_row"]).withColumn("order", ops.first_order_key())
+    place = F.row_number().over(Window.partitionBy("patron_id").orderBy("order"))
+    earliest = gifts.withColumn("place", place).where(F.col("place") <= 2)
+    first, second = F.col("place") == 1, F.col("place") == 2
+    per_donor = earliest.groupBy("patron_id").agg(
+        F.max(F.when(first, F.col("campaign"))).alias("campaign"),
+        F.max(F.when(first, F.col("ts"))).alias("first"),
+        F.max(F.when(second, F.col("ts"))).alias("second"),
+    )
+    soon = F.col("second") <= F.col("first") + F.make_ym_interval(F.lit(1), F.lit(0))
+    per_donor = per_donor.select("campaign", F.coalesce(soon, F.lit(False)).cast("int").alias("gave_again"))
     return per_donor.groupBy("campaign").agg(
         F.count(F.lit(1)).alias("new_donors"),
         F.sum("gave_again").cast("long").alias("gave_again_within_year"),

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -128,7 +128,7 @@ def save_snapshot(
     if earlier is not None:
         if earlier.tzinfo is None:
             earlier = earlier.replace(tzinfo=timezone.utc)
-        now = max(now, earlier)
+        now = max(now, earlier + timedelta(microseconds=1))
     body = mapping.agg(
         F.to_json(
             F.map_from_entries(

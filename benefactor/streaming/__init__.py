@@ -11,7 +11,7 @@ from benefactor.streaming.upsert_log import UpsertLog
 from benefactor.streaming.jobs import (
     stream_table,
     giving_rollup_stream,
-    daily_totals_stream,
+    daily_totals,
     late_arrivals_stream,
     tag_counts_stream,
     run_to_end,
@@ -25,7 +25,7 @@ __all__ = [
     "UpsertLog",
     "stream_table",
     "giving_rollup_stream",
-    "daily_totals_stream",
+    "daily_totals",
     "late_arrivals_stream",
     "tag_counts_stream",
     "run_to_end",

@@ -3,7 +3,7 @@
 * ``donation_rollup_stream``: each ID's lifetime total and latest gift,
   maintained with a streaming aggregation in update mode.
 * ``daily_export_totals_stream``: rows and paid totals per delivery day,
-  emitted in append mode once the watermark passes the day.
+  maintained with a streaming aggregation in update mode.
 * ``late_donation_arrivals``: rows delivered more than 30 days after the
   gift, per delivery month.
 * ``tag_report_stream``: distinct constituents per final tag, with the
@@ -16,7 +16,6 @@ of the available input (``availableNow``) and return the resulting table.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,19 +81,12 @@ def _daily_columns(donations: DataFrame) -> DataFrame:
     return amount
 
 
-def daily_totals_stream(donations: DataFrame, watermark: str = "1 hour") -> DataFrame:
-    """Rows and paid totals per UTC delivery day; a day is final once the watermark passes it."""
-    rows = _daily_columns(donations).withWatermark("exported_at", watermark)
-    agg = rows.groupBy(F.window("exported_at", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("paid"), 1)).alias("paid_rows"),
-        F.sum(F.when(F.col("paid"), F.col("amount"))).cast(TOTAL_TYPE).alias("paid_amount"),
-    )
-    return agg.select(utc_date(F.col("w.start")).alias("day"), "rows", "paid_rows", "paid_amount")
-
+def daily_totals(donations: DataFrame) -> DataFrame:
+    """Rows and paid totals per UTC delivery day, of a table or a stream.
 
-def daily_totals_batch(donations: DataFrame) -> DataFrame:
-    """The same figures computed over a bounded table."""
+    As a stream it keeps one row of state per day and no watermark: files may hold
+    older days than files read before them, and every row counts.
+    """
     rows = _daily_columns(donations)
     return rows.groupBy(utc_date("exported_at").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -147,29 +139,13 @@ def donation_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_export_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and paid totals per delivery day, as a stream.
-
-    Days are emitted once the watermark passes them.  At the end of the
-    available input the days still open (the newest ones) are closed from
-    the rows delivered on them, so the result covers every row.
-    """
+    """Rows and paid totals per delivery day, kept current as donations stream in."""
     source = table_path(data_dir, "donations")
     checkpoint, result = _state(spark, "daily_export_totals_stream", source)
     log = UpsertLog(result, ["day"])
-    run_to_end(daily_totals_stream(stream_table(spark, source)), "append", log, checkpoint)
-    closed = log.current(spark)
-    table = spark.read.parquet(source)
-    if closed is None:
-        return daily_totals_batch(table)
-    last = closed.agg(F.max("day")).first()[0]
-    if last is None:
-        return daily_totals_batch(table)
-    # Only rows delivered after the last closed day are read again (pushed-down filter).
-    next_day_micros = ((last - dt.date(1970, 1, 1)).days + 1) * _MICROS_PER_DAY
-    tail = daily_totals_batch(
-        table.where(F.col("exported_at") >= F.timestamp_micros(F.lit(next_day_micros)))
-    )
-    return closed.unionByName(tail)
+    run_to_end(daily_totals(stream_table(spark, source)), "update", log, checkpoint)
+    out = log.current(spark)
+    return daily_totals(spark.read.parquet(source)) if out is None else out
 
 
 def late_donation_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

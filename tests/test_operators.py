@@ -158,3 +158,13 @@ def test_dedupe_keep_first_on_conformed(spark):
     df = spark.createDataFrame([(2, " 5 ", "B"), (1, "5", "A")], "source_row long, patron_id string, first_name string")
     r = dedupe_keep_first(conform_columns(df)).collect()
     assert len(r) == 1 and r[0]["first_name"] == "A"
+
+
+def test_saved_mapping_outlives_a_feed_change_and_sources_may_be_missing(spark, scratch):
+    from benefactor.plans.common import mapping_in_force
+
+    feed = lambda name: spark.createDataFrame([(1, "old", name)], "feed_pos long, name string, mapped_name string")
+    assert mapping_in_force(spark, f"{scratch}/nothing").count() == 0
+    for name in ("first", "second"):
+        feed(name).write.mode("overwrite").parquet(f"{scratch}/data/tag_mappings.parquet")
+        assert [tuple(r) for r in mapping_in_force(spark, f"{scratch}/data").collect()] == [("old", "first")]

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import diff
 from benefactor.operators import donations as ops
-from benefactor.streaming import UpsertLog, daily_totals_stream, giving_rollup_stream, late_arrivals_stream, run_to_end, stream_table
-from benefactor.streaming.jobs import daily_totals_batch
+from benefactor.streaming import UpsertLog, daily_totals, giving_rollup_stream, late_arrivals_stream, run_to_end, stream_table
 
 
 def _split_into_files(spark, src, folder, parts):
@@ -63,11 +62,15 @@ def test_daily_and_late_streams_match_batch(spark, sf0001, scratch):
         got = log.current(spark).collect()
         expected = stream_fn(table).collect()
         assert not diff(got, expected)
-    log = UpsertLog(os.path.join(scratch, "daily"), ["day"])
-    run_to_end(daily_totals_stream(stream_table(spark, src)), "append", log, os.path.join(scratch, "daily-cp"))
-    closed = log.current(spark)
-    emitted = {r["day"]: tuple(r) for r in closed.collect()}
-    batch = {r["day"]: tuple(r) for r in daily_totals_batch(table).collect()}
-    # Closed days equal the batch figures; only the newest days can still be open.
-    assert emitted and all(batch[d] == row for d, row in emitted.items())
-    assert max(batch) >= max(emitted)
+
+
+def test_daily_totals_count_days_that_arrive_out_of_order(spark, sf0001, scratch):
+    table = spark.read.parquet(f"{sf0001}/donations.parquet")
+    feed, log = os.path.join(scratch, "feed"), UpsertLog(os.path.join(scratch, "daily"), ["day"])
+    # Each file holds rows of all days; the stream stops after two files and goes on.
+    for part in range(4):
+        table.where(F.col("source_row") % 4 == part).coalesce(1).write.mode("append").parquet(feed)
+        if part % 2:
+            run_to_end(daily_totals(stream_table(spark, feed)), "update", log, os.path.join(scratch, "daily-cp"))
+    got, expected = log.current(spark).collect(), daily_totals(table).collect()
+    assert not diff(got, expected), diff(got, expected)
