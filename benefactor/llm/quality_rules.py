@@ -210,12 +210,13 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that no rule rejects, unchanged.
 
-    Texts are measured once for the cutoffs and once for the verdict, which
-    costs less than moving them all to join them with their measures.
+    Rows are written with their measures first: a filter on a measure would
+    otherwise be moved below it and work it out again for every word.
     """
     stages = Stages(docs.sparkSession, "quality-filter")
-    cutoffs = stages.keep(choose_cutoffs(text_measures(docs, ["doc_id", "lang"]), labels, stages), "cutoffs")
-    return judge(text_measures(docs, docs.columns), cutoffs).where("kept").select("document.*")
+    measured = stages.keep(text_measures(docs, docs.columns), "measures")
+    cutoffs = stages.keep(choose_cutoffs(measured, labels, stages), "cutoffs")
+    return judge(measured, cutoffs).where("kept").select("document.*")
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
