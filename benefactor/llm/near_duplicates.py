@@ -33,8 +33,9 @@ from benefactor.operators.graph import component_of_edges
 from benefactor.sources.storage import Stages
 
 SHINGLE_WORDS = 5
-BANDS = 20
-BAND_BINS = 5
+# Texts with 80 % common shingles share no band once in 7,000 cases; with 50 % they seldom share one.
+BANDS = 48
+BAND_BINS = 8
 BINS = BANDS * BAND_BINS
 CENTRE_DRAWS = 8
 
