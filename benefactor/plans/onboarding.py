@@ -25,7 +25,7 @@ from benefactor.operators.records import conform_columns, dedupe_keep_first, kee
 from benefactor.operators.tags import TagRenamer, tag_counts, tag_pairs
 from benefactor.plans import common
 from benefactor.sources.csv_export import write_csv
-from benefactor.sources.storage import path_exists, work_dir
+from benefactor.sources.storage import Stages, path_exists, work_dir
 from benefactor.sources.tables import table_path
 
 
@@ -155,34 +155,33 @@ def merge_batches(constituents: DataFrame, state_dir: str) -> DataFrame:
     is the one from its latest batch (one hash aggregation on read).  So a
     merge writes only the new batches, never the whole table again.
 
-    All batches after the last recorded one are merged in one pass (one
-    shuffle by batch and ID), written with dynamic partition overwrite so a
-    replayed batch replaces its own folder and nothing is merged twice; the
-    last merged batch is recorded only after the layers are committed, so a
-    stopped run resumes with the first batch not yet recorded.  Returns the
-    merged records (conformed columns plus ``batch``).
+    Every batch is recorded with its number of rows.  Batches that are new or
+    have other rows than recorded (part of a day's export came later) are
+    merged in one pass (one shuffle by batch and ID) and written with dynamic
+    partition overwrite, so each replaces its own folder and nothing is merged
+    twice.  They are recorded only after the layers are committed, so a stopped
+    run takes them again.  Returns the merged records (conformed columns plus
+    ``batch``); an export without rows gives none.
     """
     spark = constituents.sparkSession
     conformed = conform_columns(constituents, utc_date("exported_at").alias("batch"))
-    progress_path = f"{state_dir}/progress"
+    progress_path = f"{state_dir}/merged-batches"
     layers_path = f"{state_dir}/layers"
-    done = None
+    sizes = conformed.where(F.col("batch").isNotNull()).groupBy("batch").agg(F.count("*").alias("rows"))
     if path_exists(spark, progress_path):
-        done = spark.read.parquet(progress_path).agg(F.max("batch")).first()[0]
-    pending = conformed.where(F.col("batch").isNotNull())
-    if done is not None:
-        pending = pending.where(F.col("batch") > F.lit(done))
-    winners = keep_first(pending, ["batch", "patron_id"])
+        recorded = spark.read.schema(sizes.schema).parquet(progress_path)
+        recorded = recorded.groupBy("batch").agg(F.max("rows").alias("merged"))
+        sizes = sizes.join(recorded, "batch", "left").where("merged is null or rows > merged").drop("merged")
+    changed = Stages(spark, "changed-batches").keep(sizes, "changed")
+    winners = keep_first(conformed.join(changed, "batch", "left_semi"), ["batch", "patron_id"])
     (
         winners.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")
         .parquet(layers_path)
     )
-    layers = spark.read.parquet(layers_path)
-    # Only the partition column is read: a scan of folder names, no data columns.
-    last = layers.agg(F.max("batch").alias("batch"))
-    last.where(F.col("batch").isNotNull()).write.mode("append").parquet(progress_path)
+    changed.write.mode("append").parquet(progress_path)
+    layers = spark.read.schema(winners.schema).parquet(layers_path)
     values = [c for c in layers.columns if c not in ("patron_id", "batch")]
     latest = layers.groupBy("patron_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in values + ["batch"]]), "batch").alias("_v")

@@ -9,6 +9,7 @@ from benefactor.functions.dates import utc_date
 from benefactor.functions.text import clean_text
 from benefactor.operators import records
 from benefactor.plans import common
+from benefactor.sources.storage import Stages
 
 
 def kept_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +34,13 @@ def import_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The output is long (one row per dropped row), never a list per ID, so an
     ID used on a large share of all rows is no single task; the kept side is
-    one row per ID and meets the rows in an equi-join that adaptive
-    execution splits for a hot ID.
+    one row per ID, written as a table first, and meets the rows in a join
+    that adaptive execution can then split for a hot ID.
     """
     conformed = records.conform_columns(common.constituents(spark, data_dir)).where(
         F.col("patron_id").isNotNull()
     )
-    kept = records.dedupe_keep_first(conformed)
+    kept = Stages(spark, "row-lineage").keep(records.dedupe_keep_first(conformed), "kept")
     fields = [c for c in records.IMPORT_COLUMNS if c != "patron_id"]
     k = kept.select("patron_id", F.col("source_row").alias("kept_row"),
                     *[F.col(c).alias(f"_k_{c}") for c in fields])
@@ -47,12 +48,13 @@ def import_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_k_{c}")), F.lit(c)) for c in fields]),
         lambda x: x.isNotNull(),
     )
-    # Copies are collapsed after the join, on the dropped rows only; the join
-    # output is already partitioned by ID, so this needs no further shuffle.
+    # Copies are collapsed after the join, on the dropped rows only.  Dealing these
+    # by row first leaves the join free to be split and keeps a hot ID spread.
     return (
         conformed.join(k, "patron_id")
         .where(F.col("source_row") != F.col("kept_row"))
         .select("patron_id", "source_row", "kept_row", differs.alias("differing"))
+        .repartition("source_row")
         .dropDuplicates(["patron_id", "source_row"])
     )
 
@@ -112,8 +114,12 @@ def orphan_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = records.normalize_key(common.constituents(spark, data_dir), "constituents").select(
         "patron_id"
     ).where(F.col("patron_id").isNotNull()).distinct()
+    # As a table, the IDs are a plain scan: the join can be split for a hot ID.
+    ids = Stages(spark, "orphans").keep(ids, "ids")
     children = records.normalize_key(common.emails(spark, data_dir), "constituent_emails").unionByName(
         records.normalize_key(common.donations(spark, data_dir), "donations")
     )
-    # Anti join: null IDs never match, so they are kept as orphans.
-    return children.join(ids, "patron_id", "left_anti").select("source_table", "source_row", "patron_id")
+    # Null IDs match nothing, so they skip the join instead of meeting in one task.
+    unmatched = children.where(F.col("patron_id").isNotNull()).join(ids, "patron_id", "left_anti")
+    orphans = unmatched.unionByName(children.where(F.col("patron_id").isNull()))
+    return orphans.select("source_table", "source_row", "patron_id")

@@ -80,28 +80,13 @@ def approx_tag_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) ->
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct IDs carrying each unordered pair of different final tags.
 
-    Each ID's distinct tags are grouped and paired inside that ID.  An ID's
-    set is bounded by the tag vocabulary (tens of names), however many rows
-    the ID has, so the pairs per ID stay bounded; the pair counts are then
-    a grouped aggregation.
+    Each ID's distinct tags are sorted, and every tag is paired with those after
+    it by two explodes, so pairs are streamed and never held in one row.
     """
     pairs = distinct_tag_pairs(spark, data_dir)
     per_id = pairs.groupBy("patron_id").agg(F.array_sort(F.collect_set("tag")).alias("tags"))
-    n = F.size("tags")
-    idx = F.explode(
-        F.filter(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
-                    lambda i: F.transform(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), lambda j: F.array(i, j)),
-                )
-            ),
-            lambda ij: ij[0] < ij[1],
-        )
-    )
-    combos = per_id.where(n >= 2).select("tags", idx.alias("ij")).select(
-        F.col("tags")[F.col("ij")[0]].alias("tag_a"), F.col("tags")[F.col("ij")[1]].alias("tag_b")
-    )
+    firsts = per_id.select("tags", F.posexplode("tags").alias("i", "tag_a"))
+    combos = firsts.select("tag_a", F.explode(F.slice("tags", F.col("i") + 2, F.size("tags"))).alias("tag_b"))
     return combos.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("ids"))
 
 

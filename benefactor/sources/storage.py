@@ -95,6 +95,13 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Length and modification time of one file: they change when it is replaced."""
+    fs, hpath = _fs(spark, path)
+    status = fs.getFileStatus(hpath)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs(spark, path)
     fs.mkdirs(hpath)

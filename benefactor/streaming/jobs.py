@@ -28,7 +28,7 @@ from benefactor.functions.text import clean_text
 from benefactor.operators import donations as ops
 from benefactor.operators.tags import TagRenamer
 from benefactor.plans import common
-from benefactor.sources.storage import work_dir
+from benefactor.sources.storage import file_version, work_dir
 from benefactor.sources.tables import table_path
 from benefactor.streaming.upsert_log import UpsertLog
 
@@ -122,7 +122,13 @@ def tag_counts_stream(constituents: DataFrame, renamer: TagRenamer) -> DataFrame
 # -- (spark, data_dir) entry points ------------------------------------------------
 
 def _state(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    root = work_dir(spark, job, source)
+    """Checkpoint and result folders of a job over one table.
+
+    A table that is a single file gets new state when the file is replaced, so
+    the new one is read from its start; a folder keeps its state as files arrive.
+    """
+    version = [] if _is_dir(spark, source) else [file_version(spark, source)]
+    root = work_dir(spark, job, source, *version)
     return f"{root}/checkpoint", f"{root}/result"
 
 

@@ -4,7 +4,8 @@ Every micro-batch writes its changed rows to its own ``epoch=<id>`` folder
 (overwriting that folder if the batch is replayed after a failure, so writes
 are idempotent).  The current table holds, per key, the row of the latest
 epoch.  Writes cost only the changed keys; reads do one grouped
-aggregation.  ``compact`` folds the log into a single snapshot epoch.
+aggregation.  ``compact`` writes the merged table as a snapshot, after which
+reads take that and the later epochs only.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ class UpsertLog:
     def __init__(self, path: str, keys: list[str]):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self._snapshots = f"{self.path}-compacted"
 
     def write_batch(self, changed: DataFrame, epoch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{self.path}/epoch={int(epoch_id)}")
@@ -28,14 +30,22 @@ class UpsertLog:
         if not path_exists(spark, self.path):
             return None
         log = spark.read.parquet(self.path)
+        if path_exists(spark, self._snapshots):
+            snapshots = spark.read.parquet(self._snapshots)
+            newest = snapshots.agg(F.max("epoch")).first()[0]
+            log = log.where(F.col("epoch") > newest).unionByName(snapshots.where(F.col("epoch") == newest))
         values = [c for c in log.columns if c not in self.keys and c != "epoch"]
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[F.col(c) for c in values]), "epoch").alias("_v")
         )
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
-    def compact(self, spark: SparkSession, epoch_id: int) -> None:
-        """Rewrite the merged table as one epoch (call between runs)."""
-        merged = self.current(spark)
-        if merged is not None:
-            merged.write.mode("overwrite").parquet(f"{self.path}-compacted/epoch={int(epoch_id)}")
+    def compact(self, spark: SparkSession) -> None:
+        """Save the merged table as of the newest epoch (call between runs)."""
+        if not path_exists(spark, self.path):
+            return
+        newest = spark.read.parquet(self.path).agg(F.max("epoch")).first()[0]
+        merged = self.current(spark).withColumn("epoch", F.lit(newest))
+        done = path_exists(spark, f"{self._snapshots}/epoch={newest}")
+        if not done:
+            merged.write.mode("append").partitionBy("epoch").parquet(self._snapshots)

@@ -169,3 +169,19 @@ def test_donor_flow_balances_from_year_to_year(spark, sf001):
     for y in years[1:]:
         retained = flow[y]["upgraded"] + flow[y]["unchanged"] + flow[y]["downgraded"]
         assert givers[y - 1] == retained + flow[y]["lapsed"]
+
+
+def test_merge_takes_rows_of_a_day_that_come_later_and_empty_exports(spark, sf0001, scratch):
+    c = spark.read.parquet(f"{sf0001}/constituents.parquet")
+    state = os.path.join(scratch, "late-rows")
+    assert onboarding.merge_batches(c.limit(0), state).count() == 0
+    onboarding.merge_batches(c.where("source_row % 2 = 0"), state)
+    late = onboarding.merge_batches(c, state)
+    whole = onboarding.merge_batches(c, os.path.join(scratch, "whole"))
+    assert late.exceptAll(whole).count() == 0 and whole.exceptAll(late).count() == 0
+
+
+def test_estimates_stay_within_five_percent(spark, sf001):
+    exact = tags.tag_report(spark, sf001).join(tags.approx_tag_counts(spark, sf001), "cb_tag_name")
+    assert exact.count() > 0
+    assert exact.where("abs(approx_count - cb_tag_count) > 0.05 * cb_tag_count").count() == 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import diff
 from benefactor.operators import donations as ops
-from benefactor.streaming import UpsertLog, daily_totals, giving_rollup_stream, late_arrivals_stream, run_to_end, stream_table
+from benefactor.streaming import UpsertLog, daily_export_totals_stream, daily_totals, giving_rollup_stream, late_arrivals_stream, run_to_end, stream_table
 
 
 def _split_into_files(spark, src, folder, parts):
@@ -74,3 +74,26 @@ def test_daily_totals_count_days_that_arrive_out_of_order(spark, sf0001, scratch
             run_to_end(daily_totals(stream_table(spark, feed)), "update", log, os.path.join(scratch, "daily-cp"))
     got, expected = log.current(spark).collect(), daily_totals(table).collect()
     assert not diff(got, expected), diff(got, expected)
+
+
+def test_a_compacted_log_reads_the_same_and_takes_later_batches(spark, scratch):
+    log = UpsertLog(os.path.join(scratch, "log"), ["k"])
+    log.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 0)
+    log.write_batch(spark.createDataFrame([("b", 2)], "k string, v int"), 1)
+    log.compact(spark)
+    log.compact(spark)
+    assert {tuple(r) for r in log.current(spark).collect()} == {("a", 1), ("b", 2)}
+    log.write_batch(spark.createDataFrame([("a", 3), ("c", 3)], "k string, v int"), 2)
+    assert {tuple(r) for r in log.current(spark).collect()} == {("a", 3), ("b", 2), ("c", 3)}
+
+
+def test_a_replaced_file_is_read_from_its_start(spark, sf0001, scratch):
+    target = os.path.join(scratch, "donations.parquet")
+    whole = spark.read.parquet(f"{sf0001}/donations.parquet")
+    for i, rows in enumerate((whole.limit(500), whole)):
+        written = os.path.join(scratch, f"written-{i}")
+        rows.coalesce(1).write.parquet(written)
+        part = next(name for name in os.listdir(written) if name.endswith(".parquet"))
+        shutil.copy(os.path.join(written, part), target)
+        got = daily_export_totals_stream(spark, scratch).agg(F.sum("rows")).first()[0]
+        assert got == rows.count()
