@@ -19,19 +19,13 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; set one only for a local session without it."""
+    context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_KEY} is not set: jobs need a folder shared by all executors"
-            )
-        root = tempfile.mkdtemp(prefix="benefactor-checkpoints-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        if not root and not context.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set: jobs need a folder shared by all executors")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="benefactor-checkpoints-"))
+    root = root or context.getCheckpointDir()
     return root.rstrip("/")
 
 
