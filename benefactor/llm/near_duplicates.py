@@ -7,15 +7,14 @@ bin borrows from a filled one chosen by a fixed random order of its own
 Bins are grouped into bands, and documents that agree on a whole band share a
 bucket.
 
-Candidates of a bucket are stars, so pairs grow with the number of members and
-never with its square.  Every bucket's centre is the member that shares the most
-buckets with others: of texts copied with changes that is the original, or what
-comes closest to it.  A document is first compared with the best centre of all its
-buckets.  Only buckets whose members are still in different groups after that go
-on, with their own centre and up to 2 * ``CENTRE_DRAWS`` others that the bucket's
-key picks; a large group shares many buckets, each with other centres.  Every
-candidate pair is confirmed on the full shingle sets.  Documents with equal
-sets are one node throughout, however many there are.
+All pairs of a bucket are compared, in two steps.  First each document is compared
+with one centre: of all members of its buckets the one that shares the most buckets
+with others.  Of texts copied with changes that is the original, or what comes
+closest to it, so most groups are found with one pair per document.  Buckets whose
+members are still in different groups are then compared in full: their members are
+dealt into blocks, and a task takes two blocks, counts the common shingles of every
+pair by a matrix product and returns only which groups belong together.  Documents
+with equal sets are one node throughout, however many there are.
 """
 
 from __future__ import annotations
@@ -37,7 +36,10 @@ SHINGLE_WORDS = 5
 BANDS = 48
 BAND_BINS = 8
 BINS = BANDS * BAND_BINS
-CENTRE_DRAWS = 8
+# A block holds so many texts; a text counts as more than one if it has more shingles than TEXT_SHINGLES.
+BLOCK_TEXTS = 1024
+TEXT_SHINGLES = 2048
+_COLUMNS_AT_ONCE = 4096
 
 _BOUNDS = np.array([(i << 64) // BINS for i in range(BINS)], dtype=np.uint64)
 _BORROW = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
@@ -137,16 +139,6 @@ def _confirm(percent: int):
     return run
 
 
-def _pairs(members: DataFrame, centres: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) of each bucket's members with its centres."""
-    return (
-        members.join(centres, "bucket")
-        .where(F.col("doc") != F.col("centre"))
-        .select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b"))
-        .distinct()
-    )
-
-
 def _centres(members: DataFrame, stages: Stages) -> DataFrame:
     """Each bucket's member with the most company over all its buckets."""
     company = stages.keep(members.groupBy("doc").agg(F.sum("size").alias("company")), "company")
@@ -163,15 +155,98 @@ def _first_pairs(members: DataFrame, centres: DataFrame) -> DataFrame:
     return best.where("doc != centre").select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct()
 
 
-def _further_centres(members: DataFrame) -> DataFrame:
-    picks = []
-    for i in range(CENTRE_DRAWS):
-        # XOR with a key of the bucket orders its members at random; a second XOR restores them.
-        key = F.xxhash64("bucket", F.lit(i))
-        mixed = F.col("doc").bitwiseXOR(key)
-        picks += [F.min(mixed).bitwiseXOR(key), F.max(mixed).bitwiseXOR(key)]
-    centres = members.groupBy("bucket").agg(F.array_distinct(F.array(*picks)).alias("centres"))
-    return centres.select("bucket", F.explode("centres").alias("centre"))
+def common_shingles(sets: list[np.ndarray], cut: int = 0) -> np.ndarray:
+    """How many shingles the first ``cut`` sets share with each of the others; all with all if 0."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    row, column = np.repeat(np.arange(len(sets)), sizes)[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    # Whole numbers are exact in single precision up to 2**24.
+    kind = np.float32 if sizes.max() < 1 << 24 else np.float64
+    common = np.zeros((cut or len(sets), len(sets) - cut), dtype=kind)
+    for start in range(0, int(shared.sum()), _COLUMNS_AT_ONCE):
+        part = slice(*np.searchsorted(column, (start, start + _COLUMNS_AT_ONCE)))
+        has = np.zeros((len(sets), min(_COLUMNS_AT_ONCE, int(shared.sum()) - start)), dtype=kind)
+        has[row[part], column[part] - start] = 1
+        common += has[: cut or None] @ has[cut:].T
+    return common
+
+
+def _compare(percent: int):
+    """Links between the groups of a tile's texts, at most one for each group."""
+
+    def run(table: pa.Table) -> pa.Table:
+        i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
+        block = table.column("block").to_numpy()
+        order = np.argsort(block, kind="stable")
+        names, of = np.unique(table.column("component").to_numpy()[order], return_inverse=True)
+        cut = int((block == i).sum()) if i != j else 0
+        group = np.arange(len(names))
+        if len(names) > 1 and (i == j or 0 < cut < len(order)):
+            packed = table.column("shingles")
+            sets = [_unpack_set(packed[int(k)].as_py()) for k in order]
+            sizes = np.array([len(s) for s in sets], dtype=np.float64)
+            common = common_shingles(sets, cut)
+            linked = 100.0 * common >= percent * (sizes[: cut or None, None] + sizes[cut:] - common)
+            linked &= of[: cut or None, None] != of[cut:]
+            for row in np.flatnonzero(linked.any(axis=1)):
+                near = np.unique(group[np.append(of[cut:][linked[row]], of[row])])
+                if len(near) > 1:
+                    group[np.isin(group, near)] = near[0]
+        moved = group != np.arange(len(names))
+        return pa.table({"a": names[moved], "b": names[group[moved]]})
+
+    return run
+
+
+def _links_within(placed: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> DataFrame:
+    """Links between groups, from all pairs of texts that share a bucket but no group.
+
+    ``placed`` has ``bucket``, ``doc``, ``component`` and ``n_shingles``.  Members of a
+    bucket's largest group are never compared with each other, so a large group costs
+    little where few others share its bucket.
+    """
+    weight = F.greatest(F.lit(1.0), F.col("n_shingles") / TEXT_SHINGLES)
+    groups = placed.groupBy("bucket", "component").agg(
+        F.sum(weight).alias("weight"), F.bit_xor(F.xxhash64("doc")).alias("x"), F.bit_xor(F.hash("doc", "doc")).alias("y")
+    )
+    buckets = stages.keep(groups, "bucket-groups").groupBy("bucket").agg(
+        F.count("*").alias("groups"),
+        F.sum("weight").alias("weight"),
+        F.max(F.struct("weight", "component")).alias("main"),
+        F.bit_xor("x").alias("x"),
+        F.bit_xor("y").alias("y"),
+    )
+    # Buckets with the same members are compared once.
+    buckets = buckets.where("groups > 1").groupBy("groups", "x", "y").agg(
+        F.min(F.struct("bucket", "weight", "main")).alias("b")
+    )
+    whole = F.col("b.weight") <= BLOCK_TEXTS
+    buckets = buckets.select(
+        "b.bucket",
+        F.col("b.main.component").alias("main"),
+        F.when(whole, 0).otherwise(F.ceil(F.col("b.main.weight") / BLOCK_TEXTS)).cast("int").alias("inner"),
+        F.when(whole, 1).otherwise(F.ceil((F.col("b.weight") - F.col("b.main.weight")) / BLOCK_TEXTS)).cast("int").alias("outer"),
+    )
+    dealt = placed.join(stages.keep(buckets, "buckets"), "bucket")
+    in_main = (F.col("component") == F.col("main")) & (F.col("inner") > 0)
+    spread = F.xxhash64("doc")
+    dealt = dealt.select(
+        "bucket",
+        "doc",
+        "component",
+        F.when(in_main, F.pmod(spread, "inner")).otherwise(F.col("inner") + F.pmod(spread, "outer")).cast("int").alias("block"),
+        F.explode(
+            F.sequence(F.when(in_main, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1)
+        ).alias("other"),
+    )
+    tiles = stages.keep(dealt, "tiles").join(sets, "doc").select(
+        "bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+        "block", "component", "shingles",
+    )
+    return tiles.groupBy("bucket", "i", "j").applyInArrow(_compare(percent), "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -234,16 +309,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     placed = stages.keep(placed, "placed")
     apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
     apart = stages.keep(apart.where("x < y").select("bucket"), "apart")
-    placed = stages.keep(placed.join(apart, "bucket"), "placed-apart")
-    others = _further_centres(placed).unionByName(centres.join(apart, "bucket").select("bucket", "centre"))
-    further = _pairs(placed, stages.keep(others.distinct(), "further-centres"))
-    group = placed.select("doc", "component").distinct()
-    further = (
-        further.join(group.toDF("a", "x"), "a").join(group.toDF("b", "y"), "b").where("x != y").select("a", "b")
-    )
-    further = stages.keep(further.exceptAll(pairs), "further-pairs")
-    links = links.unionByName(stages.keep(_confirmed(further, sets, percent), "further-links"))
-    stages.drop("banded", "members", "sets", "placed", "placed-apart")
+    lengths = sketches.where("n_shingles > 0").groupBy(F.col("doc_id").alias("doc")).agg(F.max("n_shingles").alias("n_shingles"))
+    placed = stages.keep(placed.join(apart, "bucket").join(lengths, "doc"), "placed-apart")
+    links = links.unionByName(stages.keep(_links_within(placed, sets, percent, stages), "further-links"))
+    stages.drop("banded", "members", "sets", "placed", "placed-apart", "tiles")
     groups = _grouped(links, stages, "all-groups")
     classes = stages.keep(
         classes.join(groups, "doc", "left").select(

@@ -3,6 +3,10 @@
 import random
 import re
 
+import numpy as np
+import pytest
+
+from benefactor.llm import near_duplicates as module
 from benefactor.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from helpers import documents
 
@@ -63,6 +67,30 @@ def test_groups_match_all_pairs(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+@pytest.mark.parametrize("texts, block", ((1500, 1024), (400, 50)))
+def test_pairs_among_many_texts_of_common_paragraphs(spark, monkeypatch, texts, block):
+    """No text is close to all others, and each is linked with few others."""
+    monkeypatch.setattr(module, "BLOCK_TEXTS", block)
+    rng = random.Random(3)
+    paragraphs = [" ".join(f"p{p}w{w}" for w in range(6)) for p in range(100)]
+    chosen = []
+    for _ in range(texts // 2):
+        some = rng.sample(range(100), 97)
+        chosen += [sorted(some[:96]), sorted(some[1:])]
+    # 2 shingles lie within a paragraph, 4 across each border between two.
+    within, across = np.zeros((texts, 100), np.float32), np.zeros((texts, 10000), np.float32)
+    for i, c in enumerate(chosen):
+        within[i, c] = across[i, [100 * a + b for a, b in zip(c, c[1:])]] = 1
+    common = 2 * within @ within.T + 4 * across @ across.T
+    size = 2 * 96 + 4 * 95
+    group = np.arange(texts)
+    for i, j in np.argwhere(np.triu(100 * common >= 94 * (2 * size - common), 1)):
+        group[group == max(group[i], group[j])] = min(group[i], group[j])
+    rows = near_duplicates(documents(spark, [" ".join(paragraphs[p] for p in c) for c in chosen]), 94).collect()
+    assert texts // 3 < len(set(group)) <= texts // 2
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(group))
+
+
 def test_one_document_of_each_group_stays(spark):
     df = documents(spark, ["a b c", "a b c", None, None, "d"], ids=[4, 2, 7, 8, 9]).withColumnRenamed("lang", "kept")
     left = drop_near_duplicates(df)
