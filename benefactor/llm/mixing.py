@@ -3,9 +3,9 @@
 Token counts are raked: the weights of all (source, language, topic) cells are
 scaled until each source, then each language, then each topic has its target
 total, and again until all three hold at once (iterative proportional fitting).
-A document's chance to be drawn is its cell's weight per token, scaled so that
-the largest is 1; expected token shares then equal the targets, and the sample
-is the largest that does so without repeating a document.
+A token budget sets how much each cell is to give; a document's chance to be drawn
+is what its cell is to give per token it has.  A cell that has less than that is
+taken whole, so a rare cell never lowers the chances of others.
 
 Topics come from the texts: words are hashed into a short vector per document,
 its language's mean is taken off, and k-means over all documents groups them.
@@ -133,13 +133,17 @@ def mix_sources(
     targets: dict[str, DataFrame] | None = None,
     topics: int = TOPICS,
     seed: int = SEED,
+    budget: int | None = None,
 ) -> DataFrame:
     """Draw documents so that sources, languages and topics have their target token shares.
 
     ``docs`` has ``doc_id``, ``text``, ``source`` and ``lang``; a null source or language
     counts as an empty name.  ``targets`` may give shares for any of "source", "lang"
     and "topic" as tables of the value and its ``share``; the others get the corpus's
-    shares, flattened.  Returns for every row ``doc_id``, ``source``, ``lang``, ``topic``,
+    shares, flattened.  ``budget`` is the number of tokens to share out; cells with fewer
+    than their part are taken whole, and the sample is smaller by what they lack.  Without
+    it, it is the corpus's own size, or the most for which every value in ``targets`` has
+    enough tokens.  Returns for every row ``doc_id``, ``source``, ``lang``, ``topic``,
     ``tokens`` (words), ``probability`` and ``sampled``.  Texts without words have
     no weight in any share and are never drawn.  Rows with one ``doc_id`` and cell
     are drawn together.  An empty table gives no rows.
@@ -150,8 +154,16 @@ def mix_sources(
     shares = {m: (targets or {}).get(m) or flattened_shares(cells, m) for m in MARGINS}
     raked = rake(cells, shares, stages)
     per_token = F.coalesce(F.try_divide("weight", "tokens"), F.lit(0.0))
-    most = raked.agg(F.max(per_token)).first()[0] or 1.0
-    chances = stages.keep(raked.select(*MARGINS, (per_token / most).alias("probability")), "chances")
+    if budget is None:
+        enough = [
+            raked.groupBy(m).agg(F.try_divide(F.sum("tokens"), F.sum("weight")).alias("scale")).agg(F.min("scale")).first()[0]
+            for m in targets or {}
+        ]
+        scale = min((e for e in enough if e is not None), default=1.0)
+    else:
+        scale = budget / (cells.agg(F.sum("tokens")).first()[0] or 1)
+    chance = F.least(F.lit(1.0), per_token * scale)
+    chances = stages.keep(raked.select(*MARGINS, chance.alias("probability")), "chances")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
     return placed.join(chances, list(MARGINS)).select(
         "doc_id",

@@ -55,6 +55,16 @@ def test_drawn_documents_have_the_target_shares(spark):
     assert drawn.total() > 0.25 * 40 * 4000
 
 
+def test_a_rare_source_does_not_lower_the_chances_of_others(spark):
+    texts = [f"w{i % 7} " * 50 for i in range(2000)]
+    docs = documents(spark, texts, sources=[None] + ["web", "books"] * 999 + ["web"])
+    rows = mix_sources(docs, topics=1).collect()
+    assert sum(r.tokens * r.sampled for r in rows) > 0.9 * 50 * 2000
+    assert [r.probability for r in rows if r.source == ""] == [1]
+    half = mix_sources(docs, topics=1, budget=50 * 1000).collect()
+    assert sum(r.tokens * r.sampled for r in half) == pytest.approx(50 * 1000, rel=0.1)
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [None, "", "a b", "a b", "c"], ids=[1, 2, 3, 3, None], sources=[None, "x", "x", "x", "y"])
     docs = docs.withColumn("tokens", docs.lang)
