@@ -1,8 +1,9 @@
 """Sampling a corpus to target shares of sources, languages and topics.
 
-Token counts are raked: the weights of all (source, language, topic) cells are
-scaled until each source, then each language, then each topic has its target
-total, and again until all three hold at once (iterative proportional fitting).
+Each (source, language, topic) cell is weighted by its flattened token count.  If
+target shares are given, the weights are raked: scaled until each source, then each
+language, then each topic has its target total, and again until all that are given
+hold at once (iterative proportional fitting).
 A token budget sets how much each cell is to give; a document's chance to be drawn
 is what its cell is to give per token it has.  A cell that has less than that is
 taken whole, so a rare cell never lowers the chances of others.
@@ -30,7 +31,7 @@ from benefactor.sources.storage import Stages
 TOPICS = 8
 DIMENSIONS = 32
 MARGINS = ("source", "lang", "topic")
-#: Default targets are the corpus's own token shares to this power, which lifts what is rare.
+#: Cells weigh their token count to this power, which lifts what is rare.
 FLATTENING = 0.85
 TOLERANCE = 0.005
 MOST_SWEEPS = 60
@@ -89,13 +90,16 @@ def with_topics(docs: DataFrame, topics: int, stages: Stages) -> DataFrame:
     return stages.keep(model.transform(centred).select("doc_id", "source", "lang", "topic", "tokens"), "topics")
 
 
-def flattened_shares(cells: DataFrame, margin: str, power: float = FLATTENING) -> DataFrame:
-    """(``margin``, ``share``): token shares to a power; they need not add up to 1."""
-    return cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("share"))
+def flattened(cells: DataFrame, power: float = FLATTENING) -> DataFrame:
+    """``cells`` with ``weight``: token counts to a power, scaled to the same total."""
+    sums = cells.agg(F.sum("tokens"), F.sum(F.pow("tokens", F.lit(power)))).first()
+    return cells.withColumn("weight", F.pow("tokens", F.lit(power)) * ((sums[0] or 0) / (sums[1] or 1)))
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], stages: Stages) -> DataFrame:
-    """``cells`` with ``weight``: its tokens scaled until every margin has its target shares.
+    """``cells`` with ``weight`` scaled until every margin has its target shares.
+
+    Cells without a ``weight`` start from their tokens.
 
     ``targets[margin]`` holds ``margin`` and ``share``.  Shares of a margin are taken
     relative to each other; values without a share, and shares without tokens, count
@@ -109,7 +113,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], stages: Stages) -> Dat
         present = stages.keep(present.groupBy(margin).agg(F.sum("share").alias("share")), f"present-{margin}")
         whole = present.agg(F.sum("share")).first()[0] or 1
         wanted[margin] = stages.keep(present.select(margin, (F.col("share") * total / whole).alias("wanted")), margin)
-    current = cells.withColumn("weight", F.col("tokens").cast("double"))
+    current = cells if "weight" in cells.columns else cells.withColumn("weight", F.col("tokens").cast("double"))
     for sweep in range(MOST_SWEEPS):
         for margin, target in wanted.items():
             sums = current.groupBy(margin).agg(F.sum("weight").alias("now")).join(target, margin, "left")
@@ -139,8 +143,8 @@ def mix_sources(
 
     ``docs`` has ``doc_id``, ``text``, ``source`` and ``lang``; a null source or language
     counts as an empty name.  ``targets`` may give shares for any of "source", "lang"
-    and "topic" as tables of the value and its ``share``; the others get the corpus's
-    shares, flattened.  ``budget`` is the number of tokens to share out; cells with fewer
+    and "topic" as tables of the value and its ``share``; the others get what the flattened
+    cells add up to, so they never contradict each other or the given ones.  ``budget`` is the number of tokens to share out; cells with fewer
     than their part are taken whole, and the sample is smaller by what they lack.  Without
     it, it is the corpus's own size, or the most for which every value in ``targets`` has
     enough tokens.  Returns for every row ``doc_id``, ``source``, ``lang``, ``topic``,
@@ -151,8 +155,9 @@ def mix_sources(
     stages = Stages(docs.sparkSession, "mixing")
     placed = with_topics(docs, topics, stages)
     cells = stages.keep(placed.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
-    shares = {m: (targets or {}).get(m) or flattened_shares(cells, m) for m in MARGINS}
-    raked = rake(cells, shares, stages)
+    raked = flattened(cells)
+    if targets:
+        raked = rake(raked, targets, stages)
     per_token = F.coalesce(F.try_divide("weight", "tokens"), F.lit(0.0))
     if budget is None:
         enough = [

@@ -65,6 +65,13 @@ def test_a_rare_source_does_not_lower_the_chances_of_others(spark):
     assert sum(r.tokens * r.sampled for r in half) == pytest.approx(50 * 1000, rel=0.1)
 
 
+def test_default_shares_hold_together_when_a_language_has_its_own_source(spark):
+    langs = ["is"] * 20 + ["en", "de"] * 490
+    sources = ["sagas"] * 20 + ["web", "web", "books", "books"] * 245
+    rows = mix_sources(documents(spark, ["a b c d"] * 1000, sources=sources, langs=langs), topics=1).collect()
+    assert len(rows) == 1000 and all(r.sampled for r in rows if r.lang == "is")
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [None, "", "a b", "a b", "c"], ids=[1, 2, 3, 3, None], sources=[None, "x", "x", "x", "y"])
     docs = docs.withColumn("tokens", docs.lang)
