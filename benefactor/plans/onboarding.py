@@ -155,8 +155,9 @@ def merge_batches(constituents: DataFrame, state_dir: str) -> DataFrame:
     is the one from its latest batch (one hash aggregation on read).  So a
     merge writes only the new batches, never the whole table again.
 
-    Every batch is recorded with its number of rows.  Batches that are new or
-    have other rows than recorded (part of a day's export came later) are
+    Every batch is recorded with its number of rows and an order-free hash of
+    them.  Batches that are new or have other rows than last recorded (part of a
+    day's export came later, or it was corrected) are
     merged in one pass (one shuffle by batch and ID) and written with dynamic
     partition overwrite, so each replaces its own folder and nothing is merged
     twice.  They are recorded only after the layers are committed, so a stopped
@@ -167,11 +168,23 @@ def merge_batches(constituents: DataFrame, state_dir: str) -> DataFrame:
     conformed = conform_columns(constituents, utc_date("exported_at").alias("batch"))
     progress_path = f"{state_dir}/merged-batches"
     layers_path = f"{state_dir}/layers"
-    sizes = conformed.where(F.col("batch").isNotNull()).groupBy("batch").agg(F.count("*").alias("rows"))
+    # A hash skips nulls, so which values are null is hashed too; a sum, unlike XOR, counts equal rows.
+    values = [F.col(c) for c in conformed.columns]
+    row_hash = F.xxhash64(*values, *[v.isNull() for v in values]).cast("decimal(20,0)")
+    sizes = conformed.where(F.col("batch").isNotNull()).groupBy("batch").agg(
+        F.count("*").alias("rows"), F.sum(row_hash).alias("digest"), F.lit(1).alias("version")
+    )
     if path_exists(spark, progress_path):
         recorded = spark.read.schema(sizes.schema).parquet(progress_path)
-        recorded = recorded.groupBy("batch").agg(F.max("rows").alias("merged"))
-        sizes = sizes.join(recorded, "batch", "left").where("merged is null or rows > merged").drop("merged")
+        recorded = recorded.groupBy("batch").agg(
+            F.max_by(F.struct("rows", "digest"), F.coalesce("version", F.lit(0))).alias("merged"),
+            F.max(F.coalesce("version", F.lit(0))).alias("last"),
+        )
+        sizes = (
+            sizes.join(recorded, "batch", "left")
+            .where("not (rows <=> merged.rows and digest <=> merged.digest)")
+            .select("batch", "rows", "digest", (F.coalesce("last", F.lit(0)) + 1).alias("version"))
+        )
     changed = Stages(spark, "changed-batches").keep(sizes, "changed")
     winners = keep_first(conformed.join(changed, "batch", "left_semi"), ["batch", "patron_id"])
     (

@@ -181,6 +181,20 @@ def test_merge_takes_rows_of_a_day_that_come_later_and_empty_exports(spark, sf00
     assert late.exceptAll(whole).count() == 0 and whole.exceptAll(late).count() == 0
 
 
+def test_merge_takes_a_corrected_day_with_as_many_or_fewer_rows(spark, sf0001, scratch):
+    c = spark.read.parquet(f"{sf0001}/constituents.parquet")
+    state = os.path.join(scratch, "corrected")
+    onboarding.merge_batches(c, state)
+    renamed = c.withColumn("first_name", F.lit("Corrected"))
+    first_day = c.agg(F.min("exported_at")).first()[0].date()
+    fewer = renamed.where((F.col("source_row") % 3 > 0) | (F.to_date("exported_at") > F.lit(first_day)))
+    exports = {"renamed": renamed, "fewer": fewer, "first": c}
+    for name, export in exports.items():
+        merged = onboarding.merge_batches(export, state)
+        fresh = onboarding.merge_batches(export, os.path.join(scratch, name))
+        assert merged.exceptAll(fresh).count() == 0 and fresh.exceptAll(merged).count() == 0
+
+
 def test_estimates_stay_within_five_percent(spark, sf001):
     exact = tags.tag_report(spark, sf001).join(tags.approx_tag_counts(spark, sf001), "cb_tag_name")
     assert exact.count() > 0
