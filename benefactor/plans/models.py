@@ -8,8 +8,9 @@ scoring cutoff informs a score.  Training and scoring are distributed
 (Spark ML logistic regression over assembled feature vectors).
 
 ``fuzzy_duplicate_persons`` links person records under different IDs that
-share a normalized name and one more piece of evidence (an address, an
-address's local part, or the creation date).  Records sharing a blocking key
+have near names and share one more piece of evidence (an address, an
+address's local part, or the creation date).  Names are near when they are
+equal but for one letter (see ``near_names``).  Records sharing a blocking key
 are linked through the key (not pairwise), and clusters are the connected
 components of those links.
 """
@@ -150,8 +151,43 @@ ACCENTED, PLAIN = _fold_table()
 
 
 def name_key(c) -> F.Column:
-    """Lower-case letters only, accents folded: 'José  O\\'Neil' -> 'joseoneil'."""
-    return F.regexp_replace(F.translate(F.lower(c), ACCENTED, PLAIN), "[^a-z]", "")
+    """Lower-case letters of any script, Latin accents folded: 'José  O\\'Neil' -> 'joseoneil'."""
+    return F.regexp_replace(F.translate(F.lower(c), ACCENTED, PLAIN), r"[^\p{L}\p{M}]|[\u0300-\u036f]", "")
+
+
+def _without_one_letter(part: F.Column, build) -> F.Column:
+    """``build`` of ``part`` without each of its letters in turn; none for parts under 4 letters."""
+    n = F.length(part)
+    shorter = F.transform(
+        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+        lambda i: F.struct(
+            build(F.concat(F.substring(part, F.lit(1), i - 1), F.substring(part, i + 1, n))).alias("name"),
+            (n < 6).alias("short"),
+        ),
+    )
+    return F.when(n >= 4, shorter).otherwise(F.slice(shorter, 1, 0))
+
+
+def near_names(keyed: DataFrame) -> DataFrame:
+    """(patron_id, key) so that records with near names and the same ``evidence`` share a key.
+
+    Two names are near if one has a letter more than the other (Jon, John), or, in a
+    part of 6 letters or more, if one letter differs or has moved.  Shorter names that
+    differ in a letter are often two people of one household (Mary, Mark).  Every name
+    gets a key for each letter left out, so no pairs are made in a block of any size.
+    """
+    first, last = F.col("first"), F.col("last")
+    whole = keyed.select("patron_id", F.concat_ws("|", "evidence", "first", "last").alias("key"))
+    variants = F.concat(
+        _without_one_letter(first, lambda x: F.concat_ws("|", x, last)),
+        _without_one_letter(last, lambda x: F.concat_ws("|", first, x)),
+    )
+    variants = keyed.select("patron_id", "evidence", F.explode(variants).alias("v")).select(
+        "patron_id", F.concat_ws("|", "evidence", "v.name").alias("key"), "v.short"
+    )
+    # A variant of a short part counts only where it is someone's whole name.
+    short = variants.where("short").select("patron_id", "key").join(whole.select("key").distinct(), "key", "left_semi")
+    return whole.unionByName(variants.where("not short").select("patron_id", "key")).unionByName(short).distinct()
 
 
 def duplicate_person_keys(kept: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -163,21 +199,20 @@ def duplicate_person_keys(kept: DataFrame, addresses: DataFrame) -> DataFrame:
         & F.col("last_name").isNotNull()
     ).select(
         "patron_id",
-        F.concat_ws("|", name_key(F.col("first_name")), name_key(F.col("last_name"))).alias("name"),
+        name_key(F.col("first_name")).alias("first"),
+        name_key(F.col("last_name")).alias("last"),
         parse_created_date(F.col("date_entered")).alias("created"),
-    ).where(F.length("name") > 1)
+    ).where("first != '' or last != ''")
+    names = ("patron_id", "first", "last")
     by_date = people.where(F.col("created").isNotNull()).select(
-        "patron_id", F.concat_ws("|", F.lit("date"), "name", F.col("created").cast("string")).alias("key")
+        *names, F.concat_ws("|", F.lit("date"), F.col("created").cast("string")).alias("evidence")
     )
     with_addr = people.join(addresses, "patron_id")
-    by_email = with_addr.select(
-        "patron_id", F.concat_ws("|", F.lit("email"), "name", "email").alias("key")
-    )
+    by_email = with_addr.select(*names, F.concat_ws("|", F.lit("email"), "email").alias("evidence"))
     by_local = with_addr.select(
-        "patron_id",
-        F.concat_ws("|", F.lit("local"), "name", F.substring_index("email", "@", 1)).alias("key"),
+        *names, F.concat_ws("|", F.lit("local"), F.substring_index("email", "@", 1)).alias("evidence")
     )
-    return by_date.unionByName(by_email).unionByName(by_local).distinct()
+    return near_names(by_date.unionByName(by_email).unionByName(by_local))
 
 
 def fuzzy_duplicate_persons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,20 @@ def test_fuzzy_duplicates_link_same_person(spark):
     assert comps.get("5") == "5" and "6" not in comps
 
 
+def test_near_names_with_one_address_are_one_person(spark):
+    # Made-up people for the test.
+    names = ["Jon Smith", "John Smith", "Mary Smith", "Mark Smith", "Katherine Bell", "Katharine Bell", "Иван Петров", "Иван Петров", "Анна Петров"]
+    people = [(i, str(i), *n.split(), None, "home@a.test", None, None, None, None) for i, n in enumerate(names)]
+    kept = spark.createDataFrame(
+        people,
+        "source_row long, patron_id string, first_name string, last_name string, date_entered string, "
+        "primary_email string, company string, salutation string, title string, tags string",
+    )
+    keys = models.duplicate_person_keys(kept, kept.select("patron_id", F.col("primary_email").alias("email")))
+    found = {r["patron_id"]: r["component"] for r in connected_components(keys, "patron_id", "key").collect()}
+    assert [found[str(i)] for i in range(9)] == ["0", "0", "2", "3", "4", "4", "6", "6", "8"]
+
+
 def test_domain_typos_suggest_nearest_common_domain(spark):
     counts = spark.createDataFrame(
         [("mailbox.test", 500), ("inboxly.test", 300), ("mailbox.tset", 5), ("inboxxly.test", 4), ("unrelated.zz", 3)],
