@@ -11,6 +11,9 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,31 +47,72 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
+_scope: ContextVar[list[Stages] | None] = ContextVar("benefactor-temporary-tables", default=None)
+
+
 class Stages:
     """Intermediate tables of one run, in a new folder under the checkpoint root.
 
     A written and reread table cuts the lineage, survives lost executors, and
     is a plain scan to the planner, so adaptive execution can split a join
     on it when one key is hot (it cannot when a side is an aggregation).
+    A job's result may still read these tables: ``temporary_tables`` removes them
+    once it is written.
     """
 
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.folder = fresh_dir(spark, job)
-        self._made: dict[str, str] = {}
+        self._made: list[tuple[str, str]] = []
+        self._count = 0
+        scope = _scope.get()
+        if scope is not None:
+            scope.append(self)
 
     def keep(self, df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
         """Write ``df`` and return it as a table read back from storage."""
-        path = f"{self.folder}/{name}-{len(self._made)}"
+        path = f"{self.folder}/{name}-{self._count}"
+        self._count += 1
         df.write.option("compression", compression).parquet(path)
-        self._made[name] = path
+        self._made.append((name, path))
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def renew(self, df: DataFrame, name: str) -> DataFrame:
+        """Like ``keep``; then delete earlier tables of that ``name``, which ``df`` may have read."""
+        earlier = [path for made, path in self._made if made == name]
+        kept = self.keep(df, name)
+        self._delete(earlier)
+        return kept
+
     def drop(self, *names: str) -> None:
         """Delete tables this run wrote and no longer reads."""
-        for name in names:
-            fs, path = _fs(self.spark, self._made[name])
-            fs.delete(path, True)
+        self._delete([path for made, path in self._made if made in names])
+
+    def drop_all(self) -> None:
+        """Delete the run's folder with all its tables."""
+        self._delete([self.folder])
+
+    def _delete(self, paths: list[str]) -> None:
+        for path in paths:
+            fs, where = _fs(self.spark, path)
+            fs.delete(where, True)
+        self._made = [(name, path) for name, path in self._made if path not in paths]
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the intermediate tables of all jobs started inside, when the block ends.
+
+    Write or collect a job's result inside the block: it may read those tables.
+    """
+    made: list[Stages] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for stages in made:
+            stages.drop_all()
 
 
 def _fs(spark: SparkSession, path: str):
