@@ -72,11 +72,49 @@ def test_default_shares_hold_together_when_a_language_has_its_own_source(spark):
     assert len(rows) == 1000 and all(r.sampled for r in rows if r.lang == "is")
 
 
+def drawn_shares(rows, margin):
+    drawn = Counter()
+    for r in rows:
+        drawn[r[margin]] += r.tokens * r.sampled
+    return {k: v / drawn.total() for k, v in drawn.items()}
+
+
+def test_others_make_up_for_a_cell_that_is_short(spark):
+    # Source a has hardly any German, yet both targets must hold.
+    kinds = [("a", "en")] * 3000 + [("a", "de")] * 120 + [("b", "en")] * 1500 + [("b", "de")] * 3000
+    docs = documents(spark, ["one two three four"] * len(kinds), sources=[k[0] for k in kinds], langs=[k[1] for k in kinds])
+    targets = {"source": shares(spark, "source", a=0.4, b=0.6), "lang": shares(spark, "lang", de=0.55, en=0.45)}
+    rows = mix_sources(docs, targets, topics=1).collect()
+    assert drawn_shares(rows, "source")["a"] == pytest.approx(0.4, abs=0.02)
+    assert drawn_shares(rows, "lang")["de"] == pytest.approx(0.55, abs=0.02)
+    assert all(r.probability > 0.99 for r in rows if (r.source, r.lang) == ("a", "de"))
+    assert sum(r.sampled for r in rows) > 4000
+
+
+def test_default_shares_are_raked_to_the_flattened_totals(spark):
+    kinds = [(s, l) for s, n in (("a", 3000), ("b", 600), ("c", 60)) for l in ("en", "de") for _ in range(n // (1 if l == "en" else 3))]
+    docs = documents(spark, ["x y z"] * len(kinds), sources=[k[0] for k in kinds], langs=[k[1] for k in kinds])
+    rows = mix_sources(docs, topics=1).collect()
+    counts = Counter((r.source, r.lang) for r in rows)
+    total = sum(n**0.85 for n in counts.values())
+    given = {k: min(n, n**0.85 * len(kinds) / total) for k, n in counts.items()}
+    expected = Counter()
+    for r in rows:
+        expected[r.source] += r.probability
+        expected[r.lang] += r.probability
+    for i, names in enumerate(("abc", ("en", "de"))):
+        for name in names:
+            assert expected[name] == pytest.approx(sum(n for k, n in given.items() if k[i] == name), rel=0.01)
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [None, "", "a b", "a b", "c"], ids=[1, 2, 3, 3, None], sources=[None, "x", "x", "x", "y"])
-    docs = docs.withColumn("tokens", docs.lang)
+    docs = docs.selectExpr("*", "lang as tokens", "n_chars as key")
     rows = mix_sources(docs, topics=2).collect()
     assert len(rows) == 5 and not any(r.sampled for r in rows if r.tokens == 0)
+    # "y" has one document without an id, which is taken whole.
+    assert [(r.doc_id, r.sampled) for r in rows if r.source == "y"] == [(None, True)]
     kept = draw_mixture(docs)
-    assert kept.columns == docs.columns and kept.count() <= 5
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted(r.t for r in docs.selectExpr("text as t", "doc_id as d").collect() if r.t and (r.d is None or any(x.sampled and x.doc_id == r.d for x in rows)))
     assert mix_sources(docs.limit(0)).count() == 0
