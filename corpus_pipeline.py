@@ -21,7 +21,7 @@ from benefactor.llm.near_duplicates import drop_near_duplicates
 from benefactor.llm.packing import pack_documents
 from benefactor.llm.personal_data import mask_personal_data
 from benefactor.llm.quality_rules import drop_poor_documents
-from benefactor.sources.storage import Stages
+from benefactor.sources.storage import Stages, temporary_tables
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +54,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is written and read again."""
+    """Apply all stages to ``documents``; each result is written and read again.
+
+    Only the last one's table remains: what earlier stages wrote, texts with personal
+    data among it, is removed as soon as the next stage has its result.
+    """
     tables = Stages(spark, "corpus-pipeline")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for i, (_, stage) in enumerate(STAGES):
-        docs = tables.keep(stage(spark, docs, sf_dir), f"stage-{i}")
+    for _, stage in STAGES:
+        with temporary_tables():
+            docs = tables.renew(stage(spark, docs, sf_dir), "documents")
     return docs
