@@ -12,9 +12,15 @@ with one centre: of all members of its buckets the one that shares the most buck
 with others.  Of texts copied with changes that is the original, or what comes
 closest to it, so most groups are found with one pair per document.  Buckets whose
 members are still in different groups are then compared in full: their members are
-dealt into blocks, and a task takes two blocks, counts the common shingles of every
-pair by a matrix product and returns only which groups belong together.  Documents
+dealt into blocks, and a task takes two blocks at a time.  It first compares short
+signatures, half a byte a bin, and passes on only texts that could reach the limit
+with one of another group.  For these, the next task counts the common shingles of
+every pair by a matrix product and returns only which groups belong together.  Documents
 with equal sets are one node throughout, however many there are.
+
+Two linked texts are missed if they share no band, or if their short signatures agree too
+little.  At a similarity of 85 % the first happens twice in 10 million pairs, at 80 % once
+in 7,000; the second less than once in a million pairs at any limit.
 """
 
 from __future__ import annotations
@@ -32,7 +38,6 @@ from benefactor.operators.graph import component_of_edges
 from benefactor.sources.storage import Stages
 
 SHINGLE_WORDS = 5
-# Texts with 80 % common shingles share no band once in 7,000 cases; with 50 % they seldom share one.
 BANDS = 48
 BAND_BINS = 8
 BINS = BANDS * BAND_BINS
@@ -40,6 +45,8 @@ BINS = BANDS * BAND_BINS
 BLOCK_TEXTS = 1024
 TEXT_SHINGLES = 2048
 _COLUMNS_AT_ONCE = 4096
+# Short signatures may fall so many standard deviations below the limit.
+SLACK = 5.0
 
 _BOUNDS = np.array([(i << 64) // BINS for i in range(BINS)], dtype=np.uint64)
 _BORROW = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
@@ -75,6 +82,12 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return values
 
 
+def short_signature(values: np.ndarray) -> bytes:
+    """Half a byte of each bin; those of different shingles agree once in 16 times."""
+    half = (values & np.uint64(15)).astype(np.uint8)
+    return (half[::2] << 4 | half[1::2]).tobytes()
+
+
 def band_keys(values: np.ndarray) -> np.ndarray:
     """One bucket key per band for each row of a matrix of signatures."""
     keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(values), 1))
@@ -93,6 +106,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 signatures.append(signature(s))
             else:
                 keys.append(None)
+        rest = iter(signatures)
+        shorts = [None if k is None else short_signature(next(rest)) for k in keys]
         bands = band_keys(np.array(signatures, dtype=np.uint64).reshape(-1, BINS))
         filled = np.array([k is not None for k in keys], dtype=bool)
         offsets = np.concatenate(([0], np.cumsum(filled * BANDS))).astype(np.int32)
@@ -102,8 +117,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(sizes, pa.int64()),
                 pa.array(keys, pa.binary()),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel())),
+                pa.array(shorts, pa.binary()),
             ],
-            ["doc_id", "n_shingles", "set_key", "bands"],
+            ["doc_id", "n_shingles", "set_key", "bands", "short"],
         )
 
 
@@ -155,6 +171,38 @@ def _first_pairs(members: DataFrame, centres: DataFrame) -> DataFrame:
     return best.where("doc != centre").select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct()
 
 
+def could_link(short: np.ndarray, sizes: np.ndarray, one: int, others: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the ``others`` may have ``percent`` of common shingles with text ``one``."""
+    limit = percent / 100
+    small, large = np.minimum(sizes[others], sizes[one]), np.maximum(sizes[others], sizes[one])
+    others, small = others[small >= limit * large], small[small >= limit * large]
+    agreeing = np.count_nonzero(short[others] == short[one], axis=1) / BINS
+    # Short texts fill few bins, and the others repeat them.
+    deviation = np.sqrt(limit * (1 - limit) * (1 / BINS + 1 / small))
+    return others[(agreeing - 1 / 16) * 16 / 15 >= limit - SLACK * deviation]
+
+
+def _screen(percent: int):
+    """Those of a tile's texts that may be linked with one of another group in it."""
+
+    def run(table: pa.Table) -> pa.Table:
+        i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
+        block, sizes = table.column("block").to_numpy(), table.column("n_shingles").to_numpy()
+        group = table.column("component").to_numpy()
+        packed = np.frombuffer(b"".join(table.column("short").to_pylist()), dtype=np.uint8).reshape(len(block), -1)
+        short = np.stack((packed >> 4, packed & 15), axis=2).reshape(len(block), BINS)
+        near = np.zeros(len(block), dtype=bool)
+        second = np.flatnonzero(block == j)
+        for one in np.flatnonzero(block == i):
+            others = second[group[second] != group[one]]
+            found = could_link(short, sizes, one, others[others > one] if i == j else others, percent)
+            near[found] = True
+            near[one] |= len(found) > 0
+        return table.drop_columns(["short", "n_shingles"]).filter(pa.array(near))
+
+    return run
+
+
 def common_shingles(sets: list[np.ndarray], cut: int = 0) -> np.ndarray:
     """How many shingles the first ``cut`` sets share with each of the others; all with all if 0."""
     sizes = np.array([len(s) for s in sets])
@@ -201,10 +249,11 @@ def _compare(percent: int):
     return run
 
 
-def _links_within(placed: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> DataFrame:
+def _links_within(placed: DataFrame, shorts: DataFrame, sets: DataFrame, percent: int, stages: Stages) -> DataFrame:
     """Links between groups, from all pairs of texts that share a bucket but no group.
 
-    ``placed`` has ``bucket``, ``doc``, ``component`` and ``n_shingles``.  Members of a
+    ``placed`` has ``bucket``, ``doc``, ``component`` and ``n_shingles``, ``shorts`` the short
+    signature and ``n_shingles`` of each ``doc``.  Members of a
     bucket's largest group are never compared with each other, so a large group costs
     little where few others share its bucket.
     """
@@ -242,11 +291,23 @@ def _links_within(placed: DataFrame, sets: DataFrame, percent: int, stages: Stag
             F.sequence(F.when(in_main, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1)
         ).alias("other"),
     )
-    tiles = stages.keep(dealt, "tiles").join(sets, "doc").select(
+    tiles = stages.keep(dealt, "tiles").join(shorts, "doc").select(
         "bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-        "block", "component", "shingles",
+        "block", "component", "doc", "n_shingles", "short",
+    )
+    near = tiles.groupBy("bucket", "i", "j").applyInArrow(
+        _screen(percent), "bucket long, i int, j int, block int, component long, doc long"
+    )
+    near = stages.keep(near, "near")
+    # Texts often meet in several buckets: equal tiles are compared once.
+    side = F.when(F.col("block") == F.col("i"), F.col("doc")).otherwise(-F.col("doc") - 1)
+    equal = near.groupBy("bucket", "i", "j").agg(
+        F.count("*").alias("texts"), F.bit_xor(F.xxhash64(side)).alias("x"), F.bit_xor(F.hash(side, side)).alias("y")
     )
-    return tiles.groupBy("bucket", "i", "j").applyInArrow(_compare(percent), "a long, b long")
+    equal = equal.groupBy("texts", "x", "y", F.col("i") == F.col("j")).agg(F.min(F.struct("bucket", "i", "j")).alias("t"))
+    near = near.join(stages.keep(equal.select("t.*"), "different"), ["bucket", "i", "j"])
+    near = near.join(sets, "doc").select("bucket", "i", "j", "block", "component", "shingles")
+    return near.groupBy("bucket", "i", "j").applyInArrow(_compare(percent), "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -276,7 +337,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     stages = Stages(spark, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = stages.keep(
-        texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_key binary, bands array<long>"),
+        texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_key binary, bands array<long>, short binary"),
         "sketches",
     )
     classes = stages.keep(
@@ -309,10 +370,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     placed = stages.keep(placed, "placed")
     apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
     apart = stages.keep(apart.where("x < y").select("bucket"), "apart")
-    lengths = sketches.where("n_shingles > 0").groupBy(F.col("doc_id").alias("doc")).agg(F.max("n_shingles").alias("n_shingles"))
-    placed = stages.keep(placed.join(apart, "bucket").join(lengths, "doc"), "placed-apart")
-    links = links.unionByName(stages.keep(_links_within(placed, sets, percent, stages), "further-links"))
-    stages.drop("banded", "members", "sets", "placed", "placed-apart", "tiles")
+    placed = stages.keep(placed.join(apart, "bucket"), "placed-apart")
+    found = F.max_by(F.struct("n_shingles", "short"), "n_shingles").alias("s")
+    shorts = sketches.where("n_shingles > 0").select(F.col("doc_id").alias("doc"), "n_shingles", "short")
+    shorts = shorts.join(placed.select("doc").distinct().hint("merge"), "doc", "left_semi").groupBy("doc").agg(found)
+    shorts = stages.keep(shorts.select("doc", "s.*"), "shorts")
+    placed = placed.join(shorts.drop("short"), "doc")
+    links = links.unionByName(stages.keep(_links_within(placed, shorts, sets, percent, stages), "further-links"))
+    stages.drop("banded", "members", "sets", "placed", "placed-apart", "tiles", "near", "shorts")
     groups = _grouped(links, stages, "all-groups")
     classes = stages.keep(
         classes.join(groups, "doc", "left").select(

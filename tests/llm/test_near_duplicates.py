@@ -97,3 +97,23 @@ def test_one_document_of_each_group_stays(spark):
     assert left.columns == df.columns
     assert sorted(r.doc_id for r in left.collect()) == [2, 7, 8, 9]
     assert near_duplicates(df.limit(0)).count() == 0
+
+
+def test_short_signatures_keep_linked_texts_and_drop_most_others():
+    rng = np.random.default_rng(8)
+    kept, dropped = 0, 0
+    for size in (12, 60, 400, 4000):
+        for common in (0.93, 0.6):
+            shared = round(common * size)
+            for _ in range(150):
+                values = rng.integers(0, 1 << 64, 2 * size - shared, dtype=np.uint64)
+                sets = np.sort(values[:size]), np.sort(values[-size:])
+                halves = [np.frombuffer(module.short_signature(module.signature(s)), np.uint8) for s in sets]
+                short = np.stack([np.stack((h >> 4, h & 15), axis=1).ravel() for h in halves])
+                found = len(module.could_link(short, np.array([size, size]), 0, np.array([1]), 85))
+                if shared >= 0.85 * (2 * size - shared):
+                    kept += 1
+                    assert found
+                elif size >= 400:
+                    dropped += not found
+    assert kept >= 450 and dropped == 300
