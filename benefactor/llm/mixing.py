@@ -45,14 +45,16 @@ SEED = 29
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word count and hashed word vector of each text."""
-    bits = np.arange(DIMENSIONS, dtype=np.uint64)
     for batch in batches:
         row = 0
         for slab in slabs(batch.column("text")):
             words = np.diff(slab.first)
-            signs = ((slab.hashes(lower=True)[:, None] >> bits) & np.uint64(1)).astype(np.int32)
-            sums = np.concatenate((np.zeros((1, DIMENSIONS)), np.cumsum(signs, axis=0)))
-            ones = sums[slab.first[1:]] - sums[slab.first[:-1]]
+            hashes = slab.hashes(lower=True).view(np.uint8).reshape(-1, 8)[:, : DIMENSIONS // 8]
+            ones = np.zeros((len(words), DIMENSIONS))
+            some = words > 0
+            if some.any():
+                bits = np.unpackbits(np.ascontiguousarray(hashes), axis=1)
+                ones[some] = np.add.reduceat(bits, slab.first[:-1][some], axis=0, dtype=np.int64)
             vectors = (2 * ones - words[:, None]) / np.sqrt(np.maximum(words, 1))[:, None]
             yield pa.RecordBatch.from_arrays(
                 [
