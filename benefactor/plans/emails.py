@@ -65,14 +65,17 @@ def email_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def addresses_of(kept: DataFrame, valid_emails: DataFrame) -> DataFrame:
+    """Distinct (patron_id, email) of the kept records, from both exports."""
+    primary = kept.select("patron_id", normalize_email(F.col("primary_email")).alias("email"))
+    more = valid_emails.select("patron_id", "email").join(kept.select("patron_id"), "patron_id", "left_semi")
+    return primary.unionByName(more).where(F.col("email").isNotNull()).distinct()
+
+
 def shared_email_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept records linked through shared addresses, as connected components."""
     kept = kept_records(spark, data_dir).where(F.col("patron_id").isNotNull())
-    primary = kept.select("patron_id", normalize_email(F.col("primary_email")).alias("email"))
-    cand = _valid(spark, data_dir).select("patron_id", "email").join(
-        kept.select("patron_id"), "patron_id", "left_semi"
-    )
-    edges = primary.unionByName(cand).where(F.col("email").isNotNull()).distinct()
+    edges = addresses_of(kept, _valid(spark, data_dir))
     comps = connected_components(edges, "patron_id", "email")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (

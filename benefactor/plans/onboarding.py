@@ -8,6 +8,8 @@ current by merging export batches one by one with recorded progress.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,15 +147,16 @@ def full_import_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 # -- batch merges -----------------------------------------------------------------
 
-def merge_batches(constituents: DataFrame, state_dir: str) -> DataFrame:
-    """Merge export batches (UTC export dates) in date order into keyed records.
+def merge_layers(
+    constituents: DataFrame, state_dir: str, derive: Callable[[DataFrame, DataFrame], None] | None = None
+) -> DataFrame:
+    """Record the kept rows of each export batch (UTC export date) and return those of all batches.
 
-    Within a batch the smallest ``source_row`` per cleaned ID wins; a later
-    batch replaces the whole record, and IDs absent from later batches keep
-    theirs.  The merged table is kept log-structured: every batch's winners
-    are one folder ``layers/batch=<date>``, and the current record of an ID
-    is the one from its latest batch (one hash aggregation on read).  So a
-    merge writes only the new batches, never the whole table again.
+    Within a batch the smallest ``source_row`` per cleaned ID wins.  Every batch's winners
+    are one folder ``layers/batch=<date>``, so a merge writes only the new batches.
+    Batches recorded earlier stay, also when ``constituents`` no longer holds them.
+    ``derive(layers, touched)`` may build on the new layers before they are recorded as
+    merged; ``touched`` are the IDs that any new or replaced batch has or had.
 
     Every batch is recorded with its number of rows and an order-free hash of
     them.  Batches that are new or have other rows than last recorded (part of a
@@ -161,8 +164,7 @@ def merge_batches(constituents: DataFrame, state_dir: str) -> DataFrame:
     merged in one pass (one shuffle by batch and ID) and written with dynamic
     partition overwrite, so each replaces its own folder and nothing is merged
     twice.  They are recorded only after the layers are committed, so a stopped
-    run takes them again.  Returns the merged records (conformed columns plus
-    ``batch``); an export without rows gives none.
+    run takes them again.
     """
     spark = constituents.sparkSession
     conformed = conform_columns(constituents, utc_date("exported_at").alias("batch"))
@@ -185,16 +187,37 @@ def merge_batches(constituents: DataFrame, state_dir: str) -> DataFrame:
             .where("not (rows <=> merged.rows and digest <=> merged.digest)")
             .select("batch", "rows", "digest", (F.coalesce("last", F.lit(0)) + 1).alias("version"))
         )
-    changed = Stages(spark, "changed-batches").keep(sizes, "changed")
+    stages = Stages(spark, "changed-batches")
+    changed = stages.keep(sizes, "changed")
     winners = keep_first(conformed.join(changed, "batch", "left_semi"), ["batch", "patron_id"])
+    if changed.isEmpty() and path_exists(spark, layers_path):
+        return spark.read.schema(winners.schema).parquet(layers_path)
+    touched = winners.select("patron_id")
+    if derive:
+        if path_exists(spark, layers_path):
+            replaced = spark.read.schema(winners.schema).parquet(layers_path).join(changed, "batch", "left_semi")
+            touched = touched.unionByName(replaced.select("patron_id"))
+        touched = stages.keep(touched.distinct(), "touched")
     (
         winners.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")
         .parquet(layers_path)
     )
-    changed.write.mode("append").parquet(progress_path)
     layers = spark.read.schema(winners.schema).parquet(layers_path)
+    if derive:
+        derive(layers, touched)
+    changed.write.mode("append").parquet(progress_path)
+    return layers
+
+
+def merge_batches(constituents: DataFrame, state_dir: str) -> DataFrame:
+    """Merge export batches in date order into one record per ID, that of its latest batch.
+
+    A later batch replaces the whole record, and IDs absent from later batches keep
+    theirs.  Returns the conformed columns plus ``batch``; an export without rows gives none.
+    """
+    layers = merge_layers(constituents, state_dir)
     values = [c for c in layers.columns if c not in ("patron_id", "batch")]
     latest = layers.groupBy("patron_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in values + ["batch"]]), "batch").alias("_v")

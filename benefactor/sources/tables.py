@@ -9,6 +9,7 @@ from benefactor.sources.storage import stored_bytes
 TABLE_NAMES = (
     "constituents",
     "constituent_emails",
+    "constituent_addresses",
     "donations",
     "tag_mappings",
     "mapping_snapshots",

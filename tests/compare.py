@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("constituents", "constituent_emails", "donations", "tag_mappings", "mapping_snapshots")
+TABLES = ("constituents", "constituent_emails", "constituent_addresses", "donations", "tag_mappings", "mapping_snapshots")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

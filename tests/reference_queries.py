@@ -1,10 +1,13 @@
 """Queries that have reference SQL: name -> (Spark job, DuckDB SQL)."""
 
+from benefactor.plans import appeals, appeals_sql as aps
 from benefactor.plans import cleaning, cleaning_sql as cs
 from benefactor.plans import emails, emails_sql as es
 from benefactor.plans import giving, giving_sql as gs
+from benefactor.plans import history, history_sql as hs
 from benefactor.plans import onboarding, onboarding_sql as os_
 from benefactor.plans import records, records_sql as rs
+from benefactor.plans import sign_off, sign_off_sql as so
 from benefactor.plans import tags, tags_sql as ts
 from benefactor import streaming
 from benefactor.streaming import jobs_sql as ss
@@ -52,6 +55,13 @@ REFERENCE = {
     "top_donors_per_year": (giving.top_donors_per_year, gs.TOP_DONORS_PER_YEAR_SQL),
     "top_donors": (giving.top_donors, gs.TOP_DONORS_SQL),
     "donor_giving_summary": (giving.donor_giving_summary, gs.DONOR_GIVING_SUMMARY_SQL),
+    "donor_rfm_scores": (appeals.donor_rfm_scores, aps.DONOR_RFM_SCORES_SQL),
+    "recurring_gifts": (appeals.recurring_gifts, aps.RECURRING_GIFTS_SQL),
+    "import_value_losses": (sign_off.import_value_losses, so.IMPORT_VALUE_LOSSES_SQL),
+    "export_profile": (sign_off.export_profile, so.EXPORT_PROFILE_SQL),
+    "donation_reconciliation": (sign_off.donation_reconciliation, so.DONATION_RECONCILIATION_SQL),
+    "giving_statements": (sign_off.giving_statements, so.GIVING_STATEMENTS_SQL),
+    "constituent_history": (history.constituent_history, hs.CONSTITUENT_HISTORY_SQL),
     "filter_valid_emails": (emails.filter_valid_emails, es.FILTER_VALID_EMAILS_SQL),
     "collect_emails": (emails.collect_emails, es.COLLECT_EMAILS_SQL),
     "join_emails": (emails.join_emails, es.JOIN_EMAILS_SQL),
