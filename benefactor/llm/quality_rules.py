@@ -48,11 +48,13 @@ def text_measures(docs: DataFrame, keep: list[str]) -> DataFrame:
     (of ``#*$%&|<>``), ``n_marks`` (exclamation marks), ``n_lines`` (with a
     word), ``n_dup_lines`` (of those, equal to an earlier one) and
     ``n_repeat_words`` (words inside any three-word run that the text holds twice).
+    ``text_key`` is a hash of the text.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     has_word = lambda x: F.btrim(x, F.lit(" \t\x0b\x0c\r\n")) != ""
     split = docs.select(
         F.struct(*keep).alias("document"),
+        F.xxhash64(text).alias("text_key"),
         F.array_remove(F.split(text, SPACE), "").alias("_words"),
         F.filter(F.split(text, "\n"), has_word).alias("_lines"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -128,14 +130,17 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, stages: Stages) -> Da
     """Per language (``stratum``), a map ``cutoffs`` from rule to cutoff.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good, 0: bad); a document with
-    both counts as good.  Only texts that pass the fixed rules take part.
+    both counts as good.  Only texts that pass the fixed rules take part, and copies of a
+    text count as one: the bound holds for documents that are independent of each other.
     """
     label = labels.groupBy(F.col("doc_id").alias("labelled")).agg(F.max("quality").alias("quality"))
     cutoffs = F.create_map(*(x for k, v in CUTOFFS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))))
     passed = (
         measured.where(~_base_failed())
-        .select(F.col("document.doc_id").alias("labelled"), _stratum().alias("stratum"), _rule_values().alias("rules"))
+        .select(F.col("document.doc_id").alias("labelled"), _stratum().alias("stratum"), "text_key", _rule_values().alias("rules"))
         .join(label.where("quality in (0, 1)"), "labelled")
+        .groupBy("stratum", "text_key")
+        .agg(F.max("quality").alias("quality"), F.first("rules").alias("rules"))
         .select("stratum", "quality", F.inline("rules"))
     )
     over = F.size(F.filter(cutoffs[F.col("rule")], lambda c: F.col("value") > c))
@@ -204,7 +209,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     stages = Stages(docs.sparkSession, "quality-rules")
     measured = stages.keep(text_measures(docs, ["doc_id", "lang"]), "measures")
     verdicts = judge(measured, stages.keep(choose_cutoffs(measured, labels, stages), "cutoffs"))
-    return verdicts.select("document.doc_id", *(c for c in verdicts.columns if c not in ("document", "cutoffs")))
+    return verdicts.select("document.doc_id", *(c for c in verdicts.columns if c not in ("document", "cutoffs", "text_key")))
 
 
 def drop_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -130,26 +130,29 @@ def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     classes = rows.where(usable).groupBy("label", "key", size).agg(
         F.min("vec_id").alias("vec"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
-    classes = stages.keep(classes, "classes")
+    # Two different vectors may have one id, so classes are numbered.
+    classes = stages.keep(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
     blocks = classes.groupBy("label", "size").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
     dealt = classes.join(stages.keep(blocks, "blocks"), ["label", "size"])
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
     tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "label", "size", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-        "block", "vec", "copies", "vector",
+        "block", F.col("node").alias("vec"), "copies", "vector",
     )
     found = tiles.groupBy("label", "size", "i", "j").applyInArrow(_compare(threshold), "vec long, links long, root long")
     found = stages.keep(found, "found")
-    groups = stages.keep(component_of_edges(found, "vec", "root").withColumnRenamed("node", "vec"), "groups")
-    links = found.groupBy("vec").agg(F.sum("links").alias("links"))
+    groups = stages.keep(component_of_edges(found, "vec", "root"), "groups")
+    smallest = classes.join(groups, "node").groupBy("component").agg(F.min("vec").alias("smallest"))
+    groups = groups.join(stages.keep(smallest, "smallest"), "component").drop("component")
+    links = found.groupBy(F.col("vec").alias("node")).agg(F.sum("links").alias("links"))
     classes = stages.keep(
-        classes.join(links, "vec", "left")
-        .join(groups, "vec", "left")
+        classes.join(links, "node", "left")
+        .join(groups, "node", "left")
         .select(
             "label",
             "key",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component", "vec").alias("component_id"),
+            F.coalesce("smallest", "vec").alias("component_id"),
         ),
         "grouped",
     )

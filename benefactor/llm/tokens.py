@@ -1,10 +1,12 @@
-"""Token ids of many texts at once, with a tokenizer that drops white space.
+"""Token ids of many texts at once.
 
-Such a tokenizer gives a text the ids of its words one after another, so each
+A tokenizer that drops white space and folds case gives a text the ids of its words one after another, so each
 distinct word is encoded once and its ids are looked up from then on.  A
 word of plain letters, digits and signs is cut further where their kinds meet,
 as the tokenizer cuts it, and folded to lower case; any other word
 (apostrophes, special tokens, rare characters) goes to the tokenizer whole.
+Whether a tokenizer works like that is tried on sample texts; any other one gets
+whole texts.
 """
 
 from __future__ import annotations
@@ -18,11 +20,19 @@ import pandas as pd
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from benefactor.llm.words import byte_hashes, slabs
+from benefactor.llm.words import SLAB_BYTES, byte_hashes, slabs, texts_of
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 MOST_WORDS = 1_500_000
 
+#: Texts whose ids show whether a tokenizer takes words one by one: case, spaces, digits, signs, accents.
+SAMPLES = (
+    "Paris paris PARIS pariS, The THE the",
+    " two  spaces\n\nand\ttabs \r\n at the end ",
+    "In 1999 it cost $1,234.56 (or 42%) -- really?! a_b c/d e-f x1y2",
+    "It's naïve: ÉTÉ été Ünder über ß – “quoted” 日本語 <b>",
+)
+
 _LETTER, _DIGIT, _SIGN, _OTHER = 1, 2, 3, 4
 _KIND = np.full(256, _OTHER, dtype=np.uint8)
 _KIND[0x21:0x7F] = _SIGN
@@ -45,6 +55,9 @@ class WordEncoder:
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self._forget()
+        column = pa.array(SAMPLES)
+        by_words, whole = ([ids.tolist() for ids, _ in way(column, 0)] for way in (self._encode_words, self._encode_whole))
+        self.by_words = by_words == whole
 
     def _forget(self) -> None:
         self.hashes = np.zeros(0, dtype=np.uint64)
@@ -72,6 +85,20 @@ class WordEncoder:
 
     def encode(self, column: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, offsets) of some megabytes of whole texts at a time, ``end_id`` after each text."""
+        return (self._encode_words if self.by_words else self._encode_whole)(column, end_id)
+
+    def _encode_whole(self, column: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        _, offsets = texts_of(column)
+        row = 0
+        while row < len(column):
+            stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLAB_BYTES, "right")) - 1)
+            texts = [t or "" for t in column.slice(row, stop - row).to_pylist()]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            ids = np.array([i for x in found for i in (*x, end_id)], dtype=np.uint32)
+            yield ids, np.concatenate(([0], np.cumsum([len(x) + 1 for x in found])))
+            row = stop
+
+    def _encode_words(self, column: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for slab in slabs(column):
             data, starts, ends = _pieces(slab)
             codes, distinct = pd.factorize(byte_hashes(data, starts, ends))

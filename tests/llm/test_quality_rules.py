@@ -67,3 +67,10 @@ def test_without_labels_only_fixed_rules_hold(spark):
     assert quality_verdicts(docs.limit(0), labels).count() == 0
     poor = documents(spark, [None, "", "too few words", "one two three " * 30])
     assert [r.base_failed for r in quality_verdicts(poor, labels).collect()] == [True] * 4
+
+
+def test_copies_of_a_text_are_no_further_proof(spark):
+    # 40 texts prove nothing, however often each is repeated.
+    docs, labels = labelled(spark, 3000)
+    docs = docs.withColumn("text", F.regexp_replace("text", r" \d+$", F.concat(F.lit(" "), (F.col("doc_id") % 40).cast("string"))))
+    assert quality_verdicts(docs, labels).where(F.size("failed_rules") > 0).count() == 0

@@ -59,3 +59,9 @@ def test_bounds_decide_like_double_precision():
 
 def test_no_vectors(spark):
     assert similar_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_an_id_used_for_two_vectors(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0), (1, [0.0, 1.0], 0), (3, [-1.0, 0.0], 0)]
+    found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 0, 1), (1, 1, 1), (2, 1, 1), (3, 0, 3)]

@@ -1,5 +1,8 @@
 """Ids from remembered words equal the tokenizer's own over whole texts."""
 
+import json
+import os
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -37,6 +40,19 @@ def test_odd_texts(both):
     assert ids_of(encoder, texts) == expected(tokenizer, texts)
 
 
+def test_a_tokenizer_that_keeps_case_or_spaces_gets_whole_texts(both):
+    tokenizer, _ = both
+    kept = json.loads(tokenizer.to_str())
+    kept["normalizer"] = None
+    other = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [None, "Paris paris", " two  spaces ", "42 It's", "x " * 400_000, "ÉTÉ"]
+    assert both[1].by_words
+    for contents in (json.dumps(kept), read_tokenizer(other)):
+        encoder = WordEncoder(contents)
+        assert not encoder.by_words
+        assert ids_of(encoder, texts) == expected(Tokenizer.from_str(contents), texts)
+
+
 ALPHABET = st.sampled_from(list("aAzZ0 9\n\t.,'<|>_-sStT") + ["é", "É", "×", "ß", "́", " ", "–", "中", "'ll ", "Σ"])
 
 
