@@ -2,17 +2,18 @@
 
 Fixed patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers; what they find is always reported.  Looser patterns propose more spans of
-the same kinds (a phone number without its plus sign, an address spelt with "(at)"),
-and three labelers vote on every span: the fixed pattern with its checks, word
-and number lists (domains, card issuers), and the words before the span.  No span is
-labelled by hand.  Expectation-maximisation estimates from all votes of the corpus
+the same kinds: phone numbers as dialled within a country or with 00, addresses spelt
+with "at" and "dot", IPv6 addresses, and card numbers that fail their check digit.
+Three labelers vote on every span: the fixed pattern with its checks; gazetteers of domains and
+mail hosts, country codes and dialling rules, reserved networks, and card issuers; and the
+words around the span.  No span is labelled by hand.  Expectation-maximisation estimates from all votes of the corpus
 how reliable each labeler is and how likely each span is personal data, and a
 logistic classifier learns from that, with the span's shape, which proposals to accept.
 """
 
 from __future__ import annotations
 
-import hashlib
+import ipaddress
 import re
 from collections.abc import Iterator
 
@@ -33,25 +34,55 @@ _NUMBERS = re.compile(r"[+0-9][\x20().0-9+-]{6,}")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_LOOSE_PHONE = re.compile(r"(?<![0-9])[0-9]{2,4}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])")
-_SPELT_AT = re.compile(r"[(\[] ?at ?[)\]]", re.IGNORECASE)
-_SPELT_DOMAIN = re.compile(r" ?[A-Za-z0-9-]+( ?([(\[] ?dot ?[)\]]|\.) ?[A-Za-z0-9-]+)+", re.IGNORECASE)
-
-#: Common last parts of host names, card issuers' first digits, and words that go with each kind.
-DOMAINS = frozenset("com org net edu gov io info eu us uk ca au de at ch fr be es it nl mx ar".split())
-ISSUERS = ("4", "51", "52", "53", "54", "55", "34", "37", "6011", "65", "35", "36")
-CUES = (
-    re.compile(r"\b(e-?mail|mailto|contact|write|kontakt|correo|courriel)\b", re.IGNORECASE),
-    re.compile(r"\b(ip|host|server|client|login|address|adresse)\b", re.IGNORECASE),
-    re.compile(r"\b(card|visa|mastercard|amex|credit|karte|carte|tarjeta)\b", re.IGNORECASE),
-    re.compile(r"\b(phone|tel|call|fax|mobile|cell|telefon|téléphone|teléfono|móvil)\b", re.IGNORECASE),
+#: Numbers as dialled at home: with area code, with 00 and a country code, or the local part alone.
+_LOOSE_PHONE = re.compile(
+    r"(?<![0-9.-])(?:00[1-9][0-9]?[0-9\x20.-]{7,14}[0-9]|\(?[0-9]{2,5}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}"
+    r"|\(?0[1-9][0-9]{1,4}\)?[\x20-][0-9][0-9\x20-]{3,8}[0-9]|[0-9]{3}-[0-9]{4})(?![0-9-]|\.[0-9])"
+)
+_SPELT_AT = re.compile(r"[(\[] ?at ?[)\]]|(?<=[a-z0-9]) at (?=[a-z0-9-]+ dot [a-z])", re.IGNORECASE)
+_SPELT_DOMAIN = re.compile(r" ?[A-Za-z0-9-]+( ?([(\[] ?dot ?[)\]]|\.| dot ) ?[A-Za-z0-9-]+)+", re.IGNORECASE)
+_COLONS = re.compile(r":[0-9A-Fa-f]{0,4}:")
+_IPV6 = re.compile(r"[0-9A-Fa-f:]+")
+
+#: Last parts of host names, and hosts where many people have a mailbox.
+DOMAINS = frozenset(
+    "com org net edu gov mil int io info biz name app dev online site store eu us uk ca au nz ie de at ch li lu fr be es pt it nl dk"
+    " se no fi is pl cz sk hu ro bg gr tr ru ua il in cn jp kr sg hk id my th ph vn za ng ke eg ma mx ar br cl co pe ve uy".split()
+)
+MAILBOXES = frozenset(
+    "gmail googlemail yahoo ymail hotmail outlook live msn icloud me aol gmx web t-online freenet posteo mailbox orange wanadoo laposte"
+    " free libero virgilio terra telefonica protonmail proton tutanota fastmail zoho yandex mail qq 163 naver".split()
+)
+#: Country codes of two digits, and the first two digits of those of three; 1 and 7 stand alone.
+COUNTRY_CODES = frozenset("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split())
+LONG_COUNTRY_CODES = frozenset("21 22 23 24 25 26 29 35 37 38 42 50 59 67 68 80 85 87 88 96 97 99".split())
+#: Networks that belong to no one: unset, loopback, documentation, multicast and broadcast.
+NO_ONES_NETWORKS = tuple(ipaddress.ip_network(n) for n in "0.0.0.0/8 127.0.0.0/8 192.0.2.0/24 198.51.100.0/24 203.0.113.0/24 224.0.0.0/3 ::/127 2001:db8::/32 ff00::/8".split())
+#: First digits of each card issuer's numbers, from and to, with the number of digits.
+ISSUERS = (
+    ("4", "4", (16, 19)), ("51", "55", (16,)), ("2221", "2720", (16,)), ("34", "34", (15,)), ("37", "37", (15,)), ("6011", "6011", (16, 19)),
+    ("644", "659", (16, 19)), ("3528", "3589", (16, 19)), ("300", "305", (14,)), ("36", "36", (14,)), ("38", "39", (14,)), ("62", "62", (16, 17, 18, 19)),
+)
+#: Words that go with each kind, in four languages, and words that go with other numbers.
+CUES = tuple(
+    re.compile(rf"\b({words})\b", re.IGNORECASE)
+    for words in (
+        "e-?mails?|mailto|mail|contact|write|reach|inbox|kontakt|schreiben|correo|escriba|courriel|écrivez",
+        "ip|ipv[46]|hosts?|server|client|login|logged|address|adresse|dirección|ping|ssh|gateway|router|dns|from",
+        "cards?|visa|mastercard|amex|credit|debit|cvv|expires|karte|kreditkarte|carte|tarjeta",
+        "phones?|tel|call|ring|dial|fax|mobile|cell|sms|whatsapp|hotline|telefon|anruf|handy|téléphone|appelez|portable|teléfono|llame|móvil",
+    )
+)
+COUNTER_CUES = re.compile(
+    r"\b(version|release|isbn|issn|doi|ean|sku|orders?|invoice|serial|token|tracking|ref|reference|page|pages|section|chapter|id"
+    r"|score|population|rechnung|bestellung|seite|facture|commande|factura|pedido)\b",
+    re.IGNORECASE,
 )
-COUNTER_CUES = re.compile(r"\b(version|isbn|issn|order|invoice|serial|token|page|section|id)\b", re.IGNORECASE)
 CUE_CHARACTERS = 40
 
 ABSTAIN, YES, NO = range(3)
 VOTERS = 3
-SHAPES = 2
+SHAPES = 4
 PATTERNS = 3**VOTERS * 2**SHAPES
 ACCEPT_FROM = 0.5
 
@@ -99,14 +130,26 @@ def proposed_spans(text: str, fixed: list[tuple[int, int, int]]) -> list[tuple[i
         if local and (rest := _SPELT_DOMAIN.match(text, at.end())):
             start = at.start() - local - (text[at.start() - 1] == " ")
             spans.append((start, rest.end(), EMAIL))
+    for colons in _COLONS.finditer(text):
+        start = colons.start()
+        while start > max(0, colons.start() - 4) and text[start - 1] in "0123456789abcdefABCDEF":
+            start -= 1
+        if found := _IPV6.match(text, start):
+            if _ip_address(found.group().removesuffix(":") if not found.group().endswith("::") else found.group()):
+                spans.append((start, found.end() - (found.group().endswith(":") and not found.group().endswith("::")), IP))
     for run in _NUMBERS.finditer(text):
         start, numbers = run.start(), run.group()
-        spans += [(start + m.start(), start + m.end(), PHONE) for m in _LOOSE_PHONE.finditer(numbers)]
+        for m in _LOOSE_PHONE.finditer(numbers):
+            if 7 <= sum(map(str.isdigit, m.group())) <= 15:
+                at = start + m.start()
+                # The run of numbers begins after an opening bracket.
+                bracket = ")" in m.group() and "(" not in m.group() and text[at - 1 : at] == "("
+                spans.append((at - bracket, start + m.end(), PHONE))
         for m in _CARD.finditer(numbers):
             if 14 <= sum(map(str.isdigit, m.group())) <= 19:
                 spans.append((start + m.start(), start + m.end(), CARD))
     free, taken, i = [], sorted(fixed), 0
-    for span in sorted(set(spans)):
+    for span in sorted(set(spans), key=lambda s: (s[0], -s[1], s[2])):
         while i < len(taken) and taken[i][1] <= span[0]:
             i += 1
         if not (i < len(taken) and taken[i][0] < span[1]) and not (free and free[-1][1] > span[0]):
@@ -114,45 +157,86 @@ def proposed_spans(text: str, fixed: list[tuple[int, int, int]]) -> list[tuple[i
     return free
 
 
+def _ip_address(span: str) -> ipaddress.IPv4Address | ipaddress.IPv6Address | None:
+    try:
+        return ipaddress.ip_address(span if ":" in span else ".".join(str(int(x)) for x in span.split(".")))
+    except ValueError:
+        return None
+
+
+def _phone_vote(span: str, digits: str) -> int:
+    """Whether the number can be dialled: its country code, or the rules of national numbers."""
+    if span.startswith("+") or digits.startswith("00"):
+        digits = digits.removeprefix("00") if digits.startswith("00") else digits
+        return YES if digits[0] in "17" or digits[:2] in COUNTRY_CODES | LONG_COUNTRY_CODES else NO
+    if digits[0] == "0":
+        return YES if 9 <= len(digits) <= 12 else ABSTAIN
+    # In North America neither the area code nor the exchange starts with 0 or 1.
+    return (YES if digits[0] > "1" and digits[3] > "1" else NO) if len(digits) == 10 else ABSTAIN
+
+
+def gazetteer_vote(span: str, kind: int) -> int:
+    """What is known of a span's parts from lists and numbering plans."""
+    digits = re.sub("[^0-9]", "", span)
+    if kind == EMAIL:
+        host = re.split(r"[^A-Za-z0-9-]+", span.lower())
+        return YES if host[-1] in DOMAINS or set(host[-3:]) & MAILBOXES else NO if host[-1].isdigit() else ABSTAIN
+    if kind == CARD:
+        fits = any(low <= digits[: len(low)] <= high and len(digits) in sizes for low, high, sizes in ISSUERS)
+        return YES if fits else NO
+    if kind == IP:
+        address = _ip_address(span)
+        if address is None or any(address in network for network in NO_ONES_NETWORKS):
+            return NO
+        return ABSTAIN if address.is_private else YES
+    return _phone_vote(span, digits)
+
+
 def votes(text: str, start: int, end: int, kind: int, fixed: bool) -> int:
     """The labelers' votes and the span's shape as one number below ``PATTERNS``."""
     span, before = text[start:end], text[max(0, start - CUE_CHARACTERS) : start]
-    pattern = YES if fixed else NO if kind == CARD else ABSTAIN
-    if kind == EMAIL:
-        listed = YES if re.split(r"[^A-Za-z0-9-]+", span)[-1].lower() in DOMAINS else ABSTAIN
-    elif kind == CARD:
-        listed = YES if span.startswith(ISSUERS) else NO
-    elif kind == IP:
-        listed = NO if span.startswith(("0.", "255.")) else ABSTAIN
-    else:
-        listed = ABSTAIN
-    context = YES if CUES[kind].search(before) else NO if COUNTER_CUES.search(before) else ABSTAIN
-    apart = " " in span or "-" in span
-    touches = text[end : end + 1].isalnum() or text[start - 1 : start].isalnum()
-    return ((pattern * 3 + listed) * 3 + context) * 4 + 2 * apart + touches
+    pattern = YES if fixed or kind == IP else NO if kind == CARD else ABSTAIN
+    cues = [m.end() for m in CUES[kind].finditer(before)]
+    others = [m.end() for m in COUNTER_CUES.finditer(before)]
+    # The nearer word decides.
+    context = ABSTAIN if not cues and not others else YES if max(cues, default=-1) > max(others, default=-1) else NO
+    shape = (
+        " " in span or "-" in span,
+        text[end : end + 1].isalnum() or text[start - 1 : start].isalnum(),
+        before.rstrip()[-1:] in (":", "=", "<", "("),
+        any(map(str.isdigit, before[-8:] + text[end : end + 8])),
+    )
+    ballot = (pattern * 3 + gazetteer_vote(span, kind)) * 3 + context
+    return ballot * 2**SHAPES + sum(bit << i for i, bit in enumerate(shape))
 
 
 def reliabilities(ballots: np.ndarray, counts: np.ndarray, steps: int = 60) -> tuple[np.ndarray, np.ndarray]:
     """(chance of being true per ballot, chance of each vote by truth and voter), by expectation-maximisation.
 
-    ``ballots[i]`` holds the votes that ``counts[i]`` spans got.
+    ``ballots[i]`` holds the votes that ``counts[i]`` spans got.  A labeler abstains where it
+    knows nothing about a kind, so abstaining is no evidence.
     """
     yes, no = (ballots == YES).sum(axis=1), (ballots == NO).sum(axis=1)
     true = (yes + 1.0) / (yes + no + 2)
     for _ in range(steps):
         weight = np.stack((1 - true, true)) * counts
         chance = np.stack([[np.bincount(v, w, 3) + 1 for v in ballots.T] for w in weight])
+        chance[:, :, ABSTAIN] = 0
         chance /= chance.sum(axis=2, keepdims=True)
+        chance[:, :, ABSTAIN] = 1
         logs = np.log(weight.sum(axis=1) + 1) + sum(np.log(chance[:, v, ballots[:, v]]) for v in range(ballots.shape[1])).T
         true = 1 / (1 + np.exp(np.clip(logs[:, 0] - logs[:, 1], -50, 50)))
     return true, chance
 
 
 def _span_features(kinds: np.ndarray, patterns: np.ndarray) -> np.ndarray:
-    votes_ = np.stack([patterns // 4 // 3**i % 3 for i in range(VOTERS)], axis=1)
-    return np.concatenate(
-        (np.eye(4)[kinds], np.eye(3)[votes_].reshape(len(kinds), -1), patterns[:, None] // [2, 1] % 2), axis=1
-    )
+    shape = patterns[:, None] >> np.arange(SHAPES) & 1
+    return np.concatenate((np.eye(4)[kinds], np.eye(3)[_ballots(patterns)].reshape(len(kinds), -1), shape), axis=1)
+
+
+def _ballots(patterns: np.ndarray) -> np.ndarray:
+    """Each labeler's vote, from the numbers that ``votes`` gives."""
+    return np.stack([(patterns >> SHAPES) // 3**i % 3 for i in range(VOTERS)], axis=1)
 
 
 def train_span_classifier(rows: list[tuple[int, int, int]]) -> frozenset[int]:
@@ -160,8 +244,7 @@ def train_span_classifier(rows: list[tuple[int, int, int]]) -> frozenset[int]:
     if not rows:
         return frozenset()
     kinds, patterns, counts = np.array(sorted(rows)).T
-    ballots = np.stack([patterns // 4 // 3**i % 3 for i in range(VOTERS)], axis=1)
-    true, _ = reliabilities(ballots, counts)
+    true, _ = reliabilities(_ballots(patterns), counts)
     x, weight = _span_features(kinds, patterns), counts / counts.sum()
     w = np.zeros(x.shape[1])
     for _ in range(3000):

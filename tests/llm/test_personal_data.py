@@ -3,6 +3,7 @@
 All addresses and numbers are made up for the tests.
 """
 
+import random
 import re
 
 import numpy as np
@@ -74,3 +75,43 @@ def test_spans_and_masks(spark):
     assert texts[201] == "write an e-mail to <email> now"
     assert (texts[202], texts[203], texts[204]) == (None, "", "no data at 3 pm.")
     assert personal_data(docs.limit(0)).count() == 0
+
+
+def numbers(rng, pattern):
+    """Any digit for 0, one from 2 for N, and 0 for Z."""
+    return "".join(str(rng.randrange(2 * (c == "N"), 10)) if c in "0N" else c.replace("Z", "0") for c in pattern)
+
+
+def texts_with_known_spans(count):
+    """Made-up notes: (text, span or None) with personal data that the fixed patterns miss, or numbers that are none."""
+    rng = random.Random(6)
+    true = [
+        ("call me on {}", "(N00) N00-0000"), ("our phone: {}", "N00-N00-0000"), ("Telefon {}", "ZN0 N00 0000"), ("tel {}", "ZZ4N N00 000 000"),
+        ("phone {}", "N00-0000"), ("write to {}", "jo.N0 (at) mail00 (dot) com"), ("e-mail {}", "amy at example00 dot org"),
+        ("login from {}", "2a0N:4f8:c0c:00N::N1"), ("{}", "(N00) N00-0000"), ("or {}", "bo00 [at] firm00.de"),
+    ]
+    false = [
+        ("order {}", "N00-0000"), ("invoice {}", "N000 N000 N000 N000"), ("ISBN {}", "N00-0-000-00000-0"), ("serial {}", "0000000000000000"),
+        ("version {}", "1.0.0"), ("at {}", "10:30:00"), ("pages {}", "N00-0000"), ("score {}", "N00-N00"), ("we met at noon {}", "on 2019-03-01"),
+    ]
+    for i in range(count):
+        frame, pattern = rng.choice(true if i % 2 else false)
+        span = numbers(rng, pattern) if not pattern.startswith("2a") else pattern.replace("N", str(rng.randrange(2, 10)))
+        before = " ".join(rng.choices("we saw the green hill again and went home".split(), k=12))
+        text = f"{before} {frame.format(span)} then {before}"
+        yield text, (text.index(span), text.index(span) + len(span)) if i % 2 else None
+
+
+def test_proposals_have_high_precision_and_recall(spark):
+    known = list(texts_with_known_spans(2000)) + [(f"phone +1 (040) 555-{i:04} or jo{i}@mail.example.com", None) for i in range(600)]
+    found = personal_data(documents(spark, [text for text, _ in known])).collect()
+    right = wrong = 0
+    for r in found:
+        span = known[r.doc_id][1]
+        for s in r.spans:
+            if not s.fixed:
+                right += span == (s.start, s.end)
+                wrong += span != (s.start, s.end)
+    wanted = sum(span is not None for _, span in known)
+    assert right >= 0.9 * wanted and wrong <= 0.05 * right
+    assert all(sum(s.fixed for s in r.spans) == 2 for r in found if r.doc_id >= 2000)
