@@ -19,6 +19,7 @@ from benefactor.functions.money import TOTAL_TYPE, format_currency, parse_amount
 from benefactor.functions.text import clean_text
 from benefactor.operators import donations as ops
 from benefactor.plans import common
+from benefactor.sources.storage import fresh_dir
 from benefactor.plans.records import kept_records
 
 LAPSE_CUTOFF = dt.datetime(2024, 1, 1, 0, 0, 0)
@@ -121,23 +122,21 @@ def with_quarantine_reasons(donations: DataFrame) -> DataFrame:
     return donations.withColumn("reasons", reasons).withColumn("patron_id", pid)
 
 
-def donation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Donation rows the import cannot fully use, with their reasons in fixed order."""
-    tagged = with_quarantine_reasons(common.donations(spark, data_dir))
-    return tagged.where(F.size("reasons") > 0).select("source_row", "patron_id", "reasons")
+def write_donation_quarantine(donations: DataFrame, folder: str) -> DataFrame:
+    """Write usable and quarantined donation rows apart, in one pass, and return all as written.
 
+    ``folder`` must be new.  It gets a part ``quarantined=false``, rows the import can use,
+    and a part ``quarantined=true``, each row with its ``reasons``.
+    """
+    tagged = with_quarantine_reasons(donations).withColumn("quarantined", F.size("reasons") > 0)
+    tagged.write.partitionBy("quarantined").parquet(folder)
+    return donations.sparkSession.read.schema(tagged.schema).parquet(folder)
 
-def write_donation_quarantine(donations: DataFrame, usable_path: str, quarantine_path: str) -> None:
-    """Write usable and quarantined donation rows apart, as Parquet.
 
-    The tagged rows are computed once and cached for both writes.
-    """
-    tagged = with_quarantine_reasons(donations).persist()
-    try:
-        tagged.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(usable_path)
-        tagged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        tagged.unpersist()
+def donation_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Donation rows the import cannot fully use, with their reasons, set apart in ``folder``."""
+    written = write_donation_quarantine(common.donations(spark, data_dir), folder or fresh_dir(spark, "donation_quarantine"))
+    return written.where("quarantined").select("source_row", "patron_id", "reasons")
 
 
 def donation_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ current by merging export batches one by one with recorded progress.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,7 +28,7 @@ from benefactor.operators.records import conform_columns, dedupe_keep_first, kee
 from benefactor.operators.tags import TagRenamer, tag_counts, tag_pairs
 from benefactor.plans import common
 from benefactor.sources.csv_export import write_csv
-from benefactor.sources.storage import Stages, path_exists, work_dir
+from benefactor.sources.storage import Stages, path_exists, point_to, work_dir
 from benefactor.sources.tables import table_path
 
 
@@ -98,14 +99,17 @@ def run_import(
     snapshots_mapping: DataFrame,
     out_dir: str,
 ) -> DataFrame:
-    """Write the import table, its QA report and the tag report under ``out_dir``.
+    """Write the import table, its QA report and the tag report as a new version in ``out_dir``.
 
     Returns (output, rows) for the three files, counted while they are
     written.  The import table is cached once and feeds both its file and
-    the QA rules; QA never blocks the import, which is written first.  Each
-    output is written completely before it replaces an earlier one, so a
-    rerun after a stop rewrites all three and never leaves a partial file.
+    the QA rules; QA never blocks the import, which is written first.  Only
+    when all three are complete does the run become the current version, in one step: after
+    a stop at any point, ``current_version`` is the last complete run.  Earlier runs stay in
+    their folders until whoever owns ``out_dir`` removes them.
     """
+    version = f"run-{uuid.uuid4().hex}"
+    out_dir, versions = f"{out_dir}/{version}", out_dir
     renamer = TagRenamer(snapshots_mapping)
     table = build_import_table(constituents, emails, donations, renamer).persist()
     try:
@@ -126,6 +130,7 @@ def run_import(
     n_tags = _write_counted(
         tags.select(*[F.col(k).alias(v) for k, v in TAG_HEADERS.items()]), f"{out_dir}/tags"
     )
+    point_to(spark, versions, version)
     return spark.createDataFrame(
         [("constituents", n_import), ("qa", n_qa), ("tags", n_tags)], "output string, rows long"
     )

@@ -145,12 +145,39 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+POINTER = "CURRENT"
+
+
+def point_to(spark: SparkSession, folder: str, name: str) -> None:
+    """Make ``name`` the current one of the versions in ``folder``, in one step."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    fs, written = _fs(spark, f"{folder}/{POINTER}-{uuid.uuid4().hex[:12]}")
+    stream = fs.create(written, False)
+    try:
+        stream.write(bytearray(name.encode("utf-8")))
+    finally:
+        stream.close()
+    rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+    overwrite[0] = rename.OVERWRITE
+    written = fs.makeQualified(written)
+    target = fs.makeQualified(_fs(spark, f"{folder}/{POINTER}")[1])
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(written.toUri(), conf).rename(written, target, overwrite)
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the version in ``folder`` that ``point_to`` named last."""
+    if not path_exists(spark, f"{folder}/{POINTER}"):
+        return None
+    return f"{folder}/{spark.read.text(f'{folder}/{POINTER}').first()[0]}"
+
+
 def publish_folder(spark: SparkSession, staged: str, target: str) -> str | None:
     """Move a completely written folder into place with file-system renames.
 
-    Readers of ``target`` see either the previous output or the new one,
-    never a partial one.  A previous output is renamed aside (the returned
-    path) rather than deleted, so nothing the caller named is removed here.
+    Readers of ``target`` never see a partial output.  A previous one is renamed aside
+    first (the returned path), not deleted, so a stop between the two renames leaves
+    both outputs, but none at ``target``.  ``point_to`` switches without that gap.
     """
     fs, target_path = _fs(spark, target)
     _, staged_path = _fs(spark, staged)

@@ -36,14 +36,17 @@ LATE_AFTER_DAYS = 30
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of one table, oldest file first.
+BATCH_BYTES = 16 << 30
+
+
+def stream_table(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream the Parquet files of one table, oldest file first, at most ``batch_bytes`` at once.
 
     ``path`` is a folder holding only that table, or one ``<name>.parquet``
     file (its folder is watched for that file name).
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if path.rstrip("/").endswith(".parquet") and not _is_dir(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -57,7 +60,10 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def run_to_end(result: DataFrame, mode: str, log: UpsertLog, checkpoint: str) -> None:
-    """Run a streaming result until the available input is processed."""
+    """Run a streaming result until the available input is processed.
+
+    The log is compacted when it has grown by many batches, so reading it stays cheap.
+    """
     query = (
         result.writeStream.outputMode(mode)
         .foreachBatch(lambda df, epoch: log.write_batch(df, epoch))
@@ -66,6 +72,7 @@ def run_to_end(result: DataFrame, mode: str, log: UpsertLog, checkpoint: str) ->
         .start()
     )
     query.awaitTermination()
+    log.compact_if_long(result.sparkSession)
 
 
 # -- stream definitions -----------------------------------------------------------
@@ -95,6 +102,12 @@ def daily_totals(donations: DataFrame) -> DataFrame:
     )
 
 
+def closed_days(totals: DataFrame) -> DataFrame:
+    """The days that are over: the feed delivers in order of time, and a later day has begun."""
+    last = totals.agg(F.max("day")).first()[0]
+    return totals.where(F.col("day") < F.lit(last)) if last is not None else totals
+
+
 def late_arrivals_stream(donations: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Late rows and largest delay (whole days) per UTC delivery month."""
     p = ops.parsed_donations(donations, "exported_at").where(F.col("ts").isNotNull())
@@ -144,14 +157,19 @@ def donation_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def daily_export_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and paid totals per delivery day, kept current as donations stream in."""
+def daily_export_totals_stream(spark: SparkSession, data_dir: str, feed_ended: bool = True) -> DataFrame:
+    """Rows and paid totals per delivery day, of all donations that have streamed in.
+
+    While the feed goes on (``feed_ended`` false), the day it is in is held back, as more of
+    its rows can arrive.  Rows that come late all the same still count for their day.
+    """
     source = table_path(data_dir, "donations")
     checkpoint, result = _state(spark, "daily_export_totals_stream", source)
     log = UpsertLog(result, ["day"])
     run_to_end(daily_totals(stream_table(spark, source)), "update", log, checkpoint)
     out = log.current(spark)
-    return daily_totals(spark.read.parquet(source)) if out is None else out
+    out = daily_totals(spark.read.parquet(source)) if out is None else out
+    return out if feed_ended else closed_days(out)
 
 
 def late_donation_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,15 @@ class UpsertLog:
         )
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
+    def compact_if_long(self, spark: SparkSession, batches: int = 20) -> None:
+        """Compact once so many batches were written since the last time."""
+        if path_exists(spark, self.path):
+            epochs = spark.read.parquet(self.path).select("epoch").distinct()
+            if path_exists(spark, self._snapshots):
+                epochs = epochs.where(F.col("epoch") > spark.read.parquet(self._snapshots).agg(F.max("epoch")).first()[0])
+            if epochs.count() >= batches:
+                self.compact(spark)
+
     def compact(self, spark: SparkSession) -> None:
         """Save the merged table as of the newest epoch (call between runs)."""
         if not path_exists(spark, self.path):

@@ -8,6 +8,7 @@ from benefactor.operators.import_table import IMPORT_TABLE_COLUMNS, header_name
 from benefactor.plans.history import FIELDS, merge_history
 from benefactor.plans.legacy import import_csv_exports
 from benefactor.sources.csv_export import read_csv_report
+from benefactor.sources.storage import current_version
 
 START = dt.date(2025, 1, 6)
 ROWS = "source_row long, patron_id string, last_name string, tags string, exported_at timestamp"
@@ -88,6 +89,7 @@ def test_import_from_three_csv_files(spark, scratch):
         ("7", "Company", "", "", "Elm, Oak & Co", "2021-01-09 00:00:00", "", "", "", "a", "", "", "", ""),
         ("3", "Person", "Bo", "Fir", "", "", "", "", "", "", "", "", "", ""),
     ]
+    out = current_version(spark, out)
     assert read_csv_report(spark, f"{out}/constituents").columns == [header_name(c) for c in IMPORT_TABLE_COLUMNS]
     assert [tuple(r) for r in read_csv_report(spark, f"{out}/tags").collect()] == [("a", "2"), ("b", "1"), ("c", "1")]
     issues = [tuple(r)[:2] for r in read_csv_report(spark, f"{out}/qa").collect()]

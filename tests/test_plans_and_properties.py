@@ -3,10 +3,12 @@
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from benefactor.functions.text import clean_text
 from benefactor.plans import giving, onboarding, tags
+from benefactor.sources.storage import current_version, point_to
 
 
 def plan_text(df) -> str:
@@ -130,7 +132,8 @@ def test_full_run_counts_match_outputs(spark, sf0001, scratch):
     # A rerun replaces every output completely.
     again = {r["output"]: r["rows"] for r in onboarding.full_import_run(spark, sf0001, out).collect()}
     assert again == counts
-    back = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(out + "/constituents")
+    current = current_version(spark, out)
+    back = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(current + "/constituents")
     assert back.count() == counts["constituents"]
     assert back.columns[:2] == ["CB Constituent ID", "CB Constituent Type"]
 
@@ -199,3 +202,27 @@ def test_estimates_stay_within_five_percent(spark, sf001):
     exact = tags.tag_report(spark, sf001).join(tags.approx_tag_counts(spark, sf001), "cb_tag_name")
     assert exact.count() > 0
     assert exact.where("abs(approx_count - cb_tag_count) > 0.05 * cb_tag_count").count() == 0
+
+
+def test_a_stopped_run_leaves_the_last_complete_one_current(spark, sf0001, scratch, monkeypatch):
+    onboarding.full_import_run(spark, sf0001, scratch)
+    complete = current_version(spark, scratch)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(onboarding, "tag_counts", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        onboarding.full_import_run(spark, sf0001, scratch)
+    assert current_version(spark, scratch) == complete
+    assert sorted(os.listdir(complete)) == ["constituents", "qa", "tags"]
+    point_to(spark, scratch, "another")
+    assert current_version(spark, scratch) == f"{scratch}/another"
+
+
+def test_quarantined_gifts_are_written_apart(spark, odd_dir, scratch):
+    found = giving.donation_quarantine(spark, odd_dir, f"{scratch}/gifts")
+    total = spark.read.parquet(f"{odd_dir}/donations.parquet").count()
+    usable = spark.read.parquet(f"{scratch}/gifts/quarantined=false")
+    assert 0 < found.count() == total - usable.count()
+    assert usable.where((F.size("reasons") > 0) | F.col("patron_id").isNull()).count() == 0

@@ -76,6 +76,28 @@ def test_daily_totals_count_days_that_arrive_out_of_order(spark, sf0001, scratch
     assert not diff(got, expected), diff(got, expected)
 
 
+def test_an_open_day_is_held_back_and_batches_are_bounded(spark, sf0001, scratch):
+    table = spark.read.parquet(f"{sf0001}/donations.parquet")
+    table.repartition(3).write.parquet(os.path.join(scratch, "donations.parquet"))
+    ended = daily_export_totals_stream(spark, scratch).collect()
+    going_on = daily_export_totals_stream(spark, scratch, feed_ended=False).collect()
+    last = max(r.day for r in ended)
+    assert {r for r in ended if r.day < last} == set(going_on) and len(going_on) == len(ended) - 1
+    log = UpsertLog(os.path.join(scratch, "small"), ["day"])
+    stream = stream_table(spark, os.path.join(scratch, "donations.parquet"), batch_bytes=1)
+    run_to_end(daily_totals(stream), "update", log, os.path.join(scratch, "small-cp"))
+    assert len([n for n in os.listdir(log.path) if n.startswith("epoch=")]) == 3
+    assert not diff(log.current(spark).collect(), ended)
+
+
+def test_a_long_log_is_compacted(spark, scratch):
+    log = UpsertLog(os.path.join(scratch, "log"), ["k"])
+    for epoch in range(5):
+        log.write_batch(spark.createDataFrame([("a", epoch)], "k string, v int"), epoch)
+        log.compact_if_long(spark, batches=3)
+    assert os.listdir(f"{log.path}-compacted") and {tuple(r) for r in log.current(spark).collect()} == {("a", 4)}
+
+
 def test_a_compacted_log_reads_the_same_and_takes_later_batches(spark, scratch):
     log = UpsertLog(os.path.join(scratch, "log"), ["k"])
     log.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 0)
