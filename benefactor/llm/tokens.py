@@ -152,7 +152,11 @@ _encoders: dict[str, WordEncoder] = {}
 
 
 def encoder(tokenizer: str) -> WordEncoder:
-    """This process's encoder for a tokenizer, which later tasks find with its words."""
+    """This process's encoder for a tokenizer, which later tasks find with its words.
+
+    A task has one core, so the tokenizer's own threads would only take memory.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     key = hashlib.md5(tokenizer.encode("utf-8")).hexdigest()
     if key not in _encoders:
         _encoders[key] = WordEncoder(tokenizer)
