@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from benefactor.functions.email import normalize_email
 from benefactor.functions.text import clean_text
 
 
-def filter_valid_emails(emails: DataFrame) -> DataFrame:
-    """Rows whose address standardizes to a valid one: source_row, patron_id, email."""
+def filter_valid_emails(emails: DataFrame, *extra: Column) -> DataFrame:
+    """Rows whose address standardizes to a valid one: source_row, patron_id, email.
+
+    ``extra`` columns are carried along unchanged.
+    """
     return emails.select(
         "source_row",
         clean_text(F.col("patron_id").cast("string")).alias("patron_id"),
         normalize_email(F.col("email")).alias("email"),
+        *extra,
     ).where(F.col("email").isNotNull())
 
 
@@ -27,8 +31,8 @@ def collect_emails(valid: DataFrame) -> DataFrame:
     )
 
 
-def first_candidates(valid: DataFrame, n: int = 2) -> DataFrame:
-    """The ``n`` alphabetically first distinct addresses per ID.
+def first_candidates(valid: DataFrame, n: int = 2, *within: str) -> DataFrame:
+    """The ``n`` alphabetically first distinct addresses per ID (and per value of ``within``).
 
     Email 1 and Email 2 need at most the first two candidates, so the import
     keeps this bounded list rather than every address of an ID.  Distinct
@@ -36,10 +40,10 @@ def first_candidates(valid: DataFrame, n: int = 2) -> DataFrame:
     with very many addresses is not one task); the per-ID limit is then
     applied inside every task before the shuffle by ID.
     """
-    pairs = valid.where(F.col("patron_id").isNotNull()).select("patron_id", "email").distinct()
-    w = Window.partitionBy("patron_id").orderBy("email")
+    pairs = valid.where(F.col("patron_id").isNotNull()).select("patron_id", *within, "email").distinct()
+    w = Window.partitionBy("patron_id", *within).orderBy("email")
     top = pairs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n)
-    return top.groupBy("patron_id").agg(
+    return top.groupBy("patron_id", *within).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("_rank", "email"))), lambda s: s["email"]
         ).alias("candidates")

@@ -54,20 +54,16 @@ def header_name(column: str) -> str:
     return " ".join(words) + suffix
 
 
-def enrich_records(
-    kept: DataFrame, valid_emails: DataFrame, paid: DataFrame, renamer: TagRenamer
-) -> DataFrame:
-    """Kept records joined to their candidates and giving, with typed columns.
-
-    Returns ``source_row`` and the import columns as nullable values.
-    """
-    cands = first_candidates(valid_emails, 2)
-    giving = giving_rollup(paid)
+def typed_records(kept: DataFrame, renamer: TagRenamer) -> DataFrame:
+    """Kept records with type, masked names and the renamed ``tag_list``."""
     typed = with_type_and_masks(kept).withColumn(
         "tag_list", split_tags(F.col("tags"), already_clean=True)
     )
-    typed = renamer.map_lists(typed, "tag_list")
-    joined = typed.join(cands, "patron_id", "left").join(giving, "patron_id", "left")
+    return renamer.map_lists(typed, "tag_list")
+
+
+def import_values(joined: DataFrame, *carry: str) -> DataFrame:
+    """``source_row`` and the import columns of typed records with candidates and giving."""
     email1, email2 = pick_emails(F.col("primary_email"), F.col("candidates"))
     return joined.select(
         "source_row",
@@ -85,9 +81,23 @@ def enrich_records(
         format_currency(F.col("total")).alias("cb_lifetime_donation_amount"),
         format_timestamp(F.col("latest_ts")).alias("cb_most_recent_donation_date"),
         format_currency(F.col("latest_amount")).alias("cb_most_recent_donation_amount"),
+        *carry,
     )
 
 
+def enrich_records(
+    kept: DataFrame, valid_emails: DataFrame, paid: DataFrame, renamer: TagRenamer
+) -> DataFrame:
+    """Kept records joined to their candidates and giving, with typed columns.
+
+    Returns ``source_row`` and the import columns as nullable values.
+    """
+    cands = first_candidates(valid_emails, 2)
+    giving = giving_rollup(paid)
+    typed = typed_records(kept, renamer)
+    return import_values(typed.join(cands, "patron_id", "left").join(giving, "patron_id", "left"))
+
+
 def as_import_layout(enriched: DataFrame, keep_row: bool = False) -> DataFrame:
     """Fourteen text columns with '' for missing (plus ``source_row`` if asked)."""
     cols = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in IMPORT_TABLE_COLUMNS]

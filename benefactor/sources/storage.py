@@ -140,6 +140,22 @@ def file_version(spark: SparkSession, path: str) -> str:
     return f"{status.getLen()}-{status.getModificationTime()}"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def inputs_key(spark: SparkSession, *paths: str) -> list[str]:
+    """What identifies inputs that a job follows over time, for ``work_dir``.
+
+    A single file is another input once it is replaced; a folder stays the same as files arrive.
+    """
+    key = []
+    for path in paths:
+        key += [path] if is_folder(spark, path) else [path, file_version(spark, path)]
+    return key
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs(spark, path)
     fs.mkdirs(hpath)

@@ -28,7 +28,7 @@ from benefactor.functions.text import clean_text
 from benefactor.operators import donations as ops
 from benefactor.operators.tags import TagRenamer
 from benefactor.plans import common
-from benefactor.sources.storage import file_version, work_dir
+from benefactor.sources.storage import inputs_key, is_folder, work_dir
 from benefactor.sources.tables import table_path
 from benefactor.streaming.upsert_log import UpsertLog
 
@@ -47,18 +47,12 @@ def stream_table(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES)
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    if path.rstrip("/").endswith(".parquet") and not _is_dir(spark, path):
+    if path.rstrip("/").endswith(".parquet") and not is_folder(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-
-
 def run_to_end(result: DataFrame, mode: str, log: UpsertLog, checkpoint: str) -> None:
     """Run a streaming result until the available input is processed.
 
@@ -140,8 +134,7 @@ def _state(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     A table that is a single file gets new state when the file is replaced, so
     the new one is read from its start; a folder keeps its state as files arrive.
     """
-    version = [] if _is_dir(spark, source) else [file_version(spark, source)]
-    root = work_dir(spark, job, source, *version)
+    root = work_dir(spark, job, *inputs_key(spark, source))
     return f"{root}/checkpoint", f"{root}/result"
 
 
