@@ -95,7 +95,10 @@ def after_each_day(known: DataFrame, renamer: TagRenamer) -> DataFrame:
         F.sum("total").over(upto).cast(TOTAL_TYPE).alias("total"),
         F.max("latest").over(upto).alias("latest"),
         F.col("import_row").alias("stored_row"),
+        F.lead(F.lit(True)).over(upto).isNull().alias("newest"),
     ).withColumn("email_2", F.min("email_2").over(upto))
+    # Gifts can come years before their donor's record; until then there is no row to print.
+    running = running.where(F.col("record").isNotNull() | F.col("newest"))
     state = [c for c in KNOWN if c != "import_row"]
     flat = running.select(
         "*",
@@ -104,16 +107,14 @@ def after_each_day(known: DataFrame, renamer: TagRenamer) -> DataFrame:
         F.col("latest.ts").alias("latest_ts"),
         F.col("latest.amount").alias("latest_amount"),
     )
-    printed = import_values(typed_records(flat, renamer), "patron_id", "run_date", "stored_row", *state)
+    printed = import_values(typed_records(flat, renamer), "patron_id", "run_date", "stored_row", "newest", *state)
     texts = F.struct(*[F.coalesce(c, F.lit("")).alias(c) for c in IMPORT_TABLE_COLUMNS])
     row = F.when(F.col("run_date").isNull(), F.col("stored_row")).when(F.col("record").isNotNull(), texts)
-    rows = printed.select("patron_id", "run_date", *state, row.alias("import_row"))
+    rows = printed.select("patron_id", "run_date", "newest", *state, row.alias("import_row"))
     previous = F.lag("import_row").over(upto)
     action = F.when(previous.isNull(), "new").when(previous != F.col("import_row"), "changed")
     return rows.select(
-        "*",
-        F.when(F.col("import_row").isNotNull(), action).alias("action"),
-        F.lead(F.lit(True)).over(upto).isNull().alias("newest"),
+        "*", F.when(F.col("import_row").isNotNull(), action).alias("action")
     ).where(F.col("run_date").isNotNull())
 
 

@@ -7,6 +7,7 @@ A restart resumes from the checkpoint; a replayed batch rewrites its own
 log entry, so no row is counted twice or missed.
 """
 
+from benefactor.streaming.letters import thank_you_letters
 from benefactor.streaming.upsert_log import UpsertLog
 from benefactor.streaming.jobs import (
     stream_table,
@@ -33,4 +34,5 @@ __all__ = [
     "daily_export_totals_stream",
     "late_donation_arrivals",
     "tag_report_stream",
+    "thank_you_letters",
 ]

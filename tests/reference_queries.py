@@ -82,5 +82,6 @@ REFERENCE = {
     "donation_rollup_stream": (streaming.donation_rollup_stream, ss.DONATION_ROLLUP_STREAM_SQL),
     "daily_export_totals_stream": (streaming.daily_export_totals_stream, ss.DAILY_EXPORT_TOTALS_STREAM_SQL),
     "late_donation_arrivals": (streaming.late_donation_arrivals, ss.LATE_DONATION_ARRIVALS_SQL),
+    "thank_you_letters": (streaming.thank_you_letters, ss.THANK_YOU_LETTERS_SQL),
     "tag_report_stream": (streaming.tag_report_stream, ss.TAG_REPORT_STREAM_SQL),
 }
