@@ -100,3 +100,14 @@ def connected_components(
         .join(found, F.col("n") == F.col("node"), "left")
         .select(F.col("n").alias(node), F.coalesce("component", "n").alias("component"))
     )
+
+
+def clusters(edges: DataFrame, node: str, link: str) -> DataFrame:
+    """Nodes connected to others, with ``cluster_id`` (the smallest node) and ``cluster_size``."""
+    stages = Stages(edges.sparkSession, "clusters")
+    found = stages.keep(connected_components(edges, node, link), "components")
+    # As a written table the sizes are a plain scan, so the join can split a very large cluster.
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")).where(F.col("cluster_size") >= 2)
+    return found.join(stages.keep(sizes, "sizes"), "component").select(
+        node, F.col("component").alias("cluster_id"), "cluster_size"
+    )

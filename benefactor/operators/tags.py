@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from benefactor.functions.tags import dedupe_tags, map_tags_with, split_tags
 from benefactor.functions.text import clean_text
+from benefactor.sources.storage import Stages
 
 DEFAULT_MAX_INLINE = 1000
 
@@ -39,7 +40,8 @@ class TagRenamer:
         """Replace column ``tags`` (array) by its renamed list, order and repeats kept.
 
         A mapping too large to inline is joined to the distinct lists, and these to
-        the rows by their contents, so no row needs a number.
+        the rows by their contents, so no row needs a number.  The renamed lists are
+        written first: the join can then split a list that very many rows have.
         """
         if self.inline:
             return df.withColumn(tags, map_tags_with(F.col(tags), self.map_literal))
@@ -47,6 +49,7 @@ class TagRenamer:
         renamed = exploded.join(self.mapping.withColumnRenamed("name", "_tag"), "_tag", "left")
         pieces = F.collect_list(F.struct("_pos", F.coalesce("mapped_name", "_tag").alias("_tag")))
         lists = renamed.groupBy("_list").agg(F.transform(F.array_sort(pieces), lambda s: s["_tag"]).alias("_mapped"))
+        lists = Stages(df.sparkSession, "renamed-tags").keep(lists, "lists")
         joined = df.withColumn("_list", F.col(tags)).join(lists, "_list", "left")
         return joined.withColumn(tags, F.coalesce("_mapped", tags)).drop("_list", "_mapped")
 

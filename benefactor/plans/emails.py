@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from benefactor.functions.email import email_domain, normalize_email
 from benefactor.functions.text import clean_text
 from benefactor.operators import emails as ops
-from benefactor.operators.graph import connected_components
+from benefactor.operators.graph import clusters
 from benefactor.plans import common
 from benefactor.plans.records import kept_records
+from benefactor.sources.storage import Stages
 
 
 def _valid(spark, data_dir):
@@ -74,15 +75,9 @@ def addresses_of(kept: DataFrame, valid_emails: DataFrame) -> DataFrame:
 
 def shared_email_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept records linked through shared addresses, as connected components."""
-    kept = kept_records(spark, data_dir).where(F.col("patron_id").isNotNull())
-    edges = addresses_of(kept, _valid(spark, data_dir))
-    comps = connected_components(edges, "patron_id", "email")
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (
-        comps.join(sizes, "component")
-        .where(F.col("cluster_size") >= 2)
-        .select("patron_id", F.col("component").alias("cluster_id"), "cluster_size")
-    )
+    kept = kept_records(spark, data_dir).where(F.col("patron_id").isNotNull()).select("patron_id", "primary_email")
+    kept = Stages(spark, "shared-emails").keep(kept, "kept")
+    return clusters(addresses_of(kept, _valid(spark, data_dir)), "patron_id", "email")
 
 
 def domain_variants(domain) -> F.Column:

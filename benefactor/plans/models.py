@@ -32,10 +32,11 @@ from benefactor.functions.email import normalize_email
 from benefactor.functions.text import clean_text
 from benefactor.operators import donations as ops
 from benefactor.operators import emails as email_ops
-from benefactor.operators.graph import connected_components
+from benefactor.operators.graph import clusters
 from benefactor.operators.records import with_type_and_masks
 from benefactor.plans import common
 from benefactor.plans.records import kept_records
+from benefactor.sources.storage import Stages
 
 SCORE_CUTOFF = dt.datetime(2024, 1, 1)
 
@@ -173,8 +174,9 @@ def near_names(keyed: DataFrame) -> DataFrame:
 
     Two names are near if one has a letter more than the other (Jon, John), or, in a
     part of 6 letters or more, if one letter differs or has moved.  Shorter names that
-    differ in a letter are often two people of one household (Mary, Mark).  Every name
-    gets a key for each letter left out, so no pairs are made in a block of any size.
+    differ in a letter are often two people of one household (Mary, Mark).  So a short
+    name is linked to no longer one when several fit (Jon, with both John and Joan there).
+    Every name gets a key for each letter left out, so no pairs are made in a block of any size.
     """
     first, last = F.col("first"), F.col("last")
     whole = keyed.select("patron_id", F.concat_ws("|", "evidence", "first", "last").alias("key"))
@@ -182,11 +184,15 @@ def near_names(keyed: DataFrame) -> DataFrame:
         _without_one_letter(first, lambda x: F.concat_ws("|", x, last)),
         _without_one_letter(last, lambda x: F.concat_ws("|", first, x)),
     )
-    variants = keyed.select("patron_id", "evidence", F.explode(variants).alias("v")).select(
-        "patron_id", F.concat_ws("|", "evidence", "v.name").alias("key"), "v.short"
+    full_name = F.concat_ws("|", "first", "last").alias("full_name")
+    variants = keyed.select("patron_id", "evidence", full_name, F.explode(variants).alias("v")).select(
+        "patron_id", "full_name", F.concat_ws("|", "evidence", "v.name").alias("key"), "v.short"
     )
-    # A variant of a short part counts only where it is someone's whole name.
-    short = variants.where("short").select("patron_id", "key").join(whole.select("key").distinct(), "key", "left_semi")
+    # A variant of a short part counts only where it is someone's whole name, and of one longer name.
+    short = variants.where("short")
+    certain = short.groupBy("key").agg(F.min("full_name").alias("a"), F.max("full_name").alias("b")).where("a = b")
+    certain = certain.select("key").join(whole.select("key").distinct(), "key", "left_semi")
+    short = short.select("patron_id", "key").join(certain, "key", "left_semi")
     return whole.unionByName(variants.where("not short").select("patron_id", "key")).unionByName(short).distinct()
 
 
@@ -220,17 +226,10 @@ def fuzzy_duplicate_persons(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: patron_id, cluster_id (smallest ID of the cluster), cluster_size.
     """
-    kept = kept_records(spark, data_dir)
+    kept = Stages(spark, "duplicate-persons").keep(kept_records(spark, data_dir), "kept")
     primary = kept.select("patron_id", normalize_email(F.col("primary_email")).alias("email"))
     extra = email_ops.filter_valid_emails(common.emails(spark, data_dir)).select("patron_id", "email")
     addresses = primary.unionByName(extra).where(
         F.col("email").isNotNull() & F.col("patron_id").isNotNull()
     ).distinct()
-    keys = duplicate_person_keys(kept, addresses)
-    comps = connected_components(keys, "patron_id", "key")
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (
-        comps.join(sizes, "component")
-        .where(F.col("cluster_size") >= 2)
-        .select("patron_id", F.col("component").alias("cluster_id"), "cluster_size")
-    )
+    return clusters(duplicate_person_keys(kept, addresses), "patron_id", "key")

@@ -116,6 +116,14 @@ def test_near_names_with_one_address_are_one_person(spark):
     assert [found[str(i)] for i in range(9)] == ["0", "0", "2", "3", "4", "4", "6", "6", "8"]
 
 
+def test_a_short_name_that_fits_several_longer_ones_links_none(spark):
+    # Made-up people for the test: Jon may be John or Joan at the first address, and is John at the second.
+    people = [("1", "jon", "a"), ("2", "john", "a"), ("3", "joan", "a"), ("4", "jon", "b"), ("5", "john", "b"), ("6", "john", "b")]
+    keyed = spark.createDataFrame([(i, first, "bell", where) for i, first, where in people], "patron_id string, first string, last string, evidence string")
+    found = {r["patron_id"]: r["component"] for r in connected_components(models.near_names(keyed), "patron_id", "key").collect()}
+    assert found == {"1": "1", "2": "2", "3": "3", "4": "4", "5": "4", "6": "4"}
+
+
 def test_domain_typos_suggest_nearest_common_domain(spark):
     counts = spark.createDataFrame(
         [("mailbox.test", 500), ("inboxly.test", 300), ("mailbox.tset", 5), ("inboxxly.test", 4), ("unrelated.zz", 3)],
