@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,11 +104,13 @@ def _compare(table: pa.Table) -> pa.Table:
     here for the terms that occur.
     """
     i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
-    names = table.column("source").combine_chunks().dictionary_encode()
+    # In order of name: every block of terms must call a pair alike, whatever order its rows come in.
+    names = table.column("source").unique().sort()
+    source = pc.index_in(table.column("source"), names).to_numpy()
     terms = table.column("term").combine_chunks().dictionary_encode()
-    source, of = names.indices.to_numpy(), terms.indices.fill_null(-1).to_numpy()
+    of = terms.indices.fill_null(-1).to_numpy()
     columns = {name: table.column(name).to_numpy() for name in ("block", "above", "absent", "kept")}
-    blocks, absent, kept = np.zeros((3, len(names.dictionary)), dtype=np.int64)
+    blocks, absent, kept = np.zeros((3, len(names)), dtype=np.int64)
     marker = of < 0
     blocks[source], absent[source], kept[source[marker]] = columns["block"], columns["absent"], columns["kept"][marker]
     above = np.zeros((len(blocks), len(terms.dictionary)), dtype=np.int64)
@@ -122,7 +125,7 @@ def _compare(table: pa.Table) -> pa.Table:
         sums.append(total + np.abs(apart) * (kept[a] - above.shape[1]))
         pairs.append(np.stack((np.full(len(others), a), others)))
     left, right = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), dtype=np.int64)
-    column = [names.dictionary.take(pa.array(side)) for side in (left, right)]
+    column = [names.take(pa.array(side)) for side in (left, right)]
     return pa.table([*column, pa.array(np.concatenate(sums or [left]))], ["source", "item", "value"])
 
 

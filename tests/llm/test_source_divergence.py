@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from benefactor.llm import source_divergence as module
 from benefactor.llm.source_divergence import source_divergence
 from helpers import documents
@@ -75,3 +77,10 @@ def test_tables_without_rows_or_terms(spark):
     assert found(spark, [("a b", "en", "x"), (None, "en", "y"), ("c", "de", "x")]) == {
         ("en", "x", "pair", "y", 0, 1), ("en", "y", "pair", "x", 0, 1)
     }
+
+
+def test_a_pair_is_named_alike_whatever_the_order_of_rows():
+    columns = {"i": 0, "j": 0, "block": 0, "absent": 1, "kept": 0}
+    rows = [{"source": s, "term": t, "above": n, **columns} for s, t, n in [("b", None, 0), ("a", None, 0), ("b", "x", 4), ("a", "x", 1)]]
+    for order in (rows, rows[::-1]):
+        assert module._compare(pa.Table.from_pylist(order)).to_pylist() == [{"source": "a", "item": "b", "value": 3}]
