@@ -11,6 +11,7 @@ from benefactor.operators import emails as em
 from benefactor.operators import quality
 from benefactor.operators.records import conform_columns, dedupe_keep_first, keep_first
 from benefactor.operators.tags import TagRenamer, final_tag_lists, tag_counts, tag_pairs
+from benefactor.sources.storage import unsorted_parts
 from benefactor.sources.tag_mapping import clean_feed_mapping, resolve_tag_mapping
 
 DON_SCHEMA = "source_row long, patron_id string, donation_amount string, donation_date string, status string"
@@ -168,3 +169,13 @@ def test_saved_mapping_outlives_a_feed_change_and_sources_may_be_missing(spark,
     for name in ("first", "second"):
         feed(name).write.mode("overwrite").parquet(f"{scratch}/data/tag_mappings.parquet")
         assert [tuple(r) for r in mapping_in_force(spark, f"{scratch}/data").collect()] == [("old", "first")]
+
+
+def test_parts_are_written_without_sorting(spark, scratch):
+    rows = spark.range(1000).selectExpr("id", "id % 2 = 0 as even")
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    with unsorted_parts(spark, 2):
+        rows.coalesce(1).write.partitionBy("even").parquet(f"{scratch}/parts")
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    counts = spark.read.parquet(f"{scratch}/parts").groupBy("even").count()
+    assert set(map(tuple, counts.collect())) == {("true", 500), ("false", 500)}
