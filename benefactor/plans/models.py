@@ -53,19 +53,35 @@ FEATURES = (
 )
 
 
+def yearly_giving(paid: DataFrame, *cutoffs: dt.datetime) -> DataFrame:
+    """Dated paid gifts summed up per ID and year; a year with a cutoff inside is split there."""
+    passed = [(F.col("ts") >= F.lit(c).cast("timestamp_ntz")).alias(f"after_{i}") for i, c in enumerate(cutoffs)]
+    dated = paid.where(F.col("patron_id").isNotNull() & F.col("ts").isNotNull())
+    return dated.groupBy("patron_id", F.year("ts").alias("year"), *passed).agg(
+        F.max("ts").alias("last_ts"),
+        F.min("ts").alias("first_ts"),
+        F.count(F.lit(1)).alias("gifts"),
+        F.sum(F.when(F.col("amount") > 0, F.col("amount"))).alias("total"),
+    ).drop(*[f"after_{i}" for i in range(len(cutoffs))])
+
+
 def giving_features(paid: DataFrame, has_email: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """One row per ID with a dated paid gift before ``cutoff``: model features."""
+    return yearly_features(yearly_giving(paid, cutoff), has_email, cutoff)
+
+
+def yearly_features(yearly: DataFrame, has_email: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """``giving_features`` from gifts that ``yearly_giving`` summed up with this cutoff."""
     c = F.lit(cutoff).cast("timestamp_ntz")
     last_year = cutoff.year - 1
-    rows = paid.where(F.col("patron_id").isNotNull() & F.col("ts").isNotNull() & (F.col("ts") < c))
-    agg = rows.groupBy("patron_id").agg(
-        F.max("ts").alias("last_ts"),
-        F.min("ts").alias("first_ts"),
-        F.count(F.lit(1)).alias("gifts"),
-        F.count_distinct(F.year("ts")).alias("active_years"),
-        F.count(F.when(F.year("ts") == last_year, 1)).alias("gifts_last_year"),
-        F.count(F.when(F.year("ts") == last_year - 1, 1)).alias("gifts_two_years_ago"),
-        F.sum(F.when(F.col("amount") > 0, F.col("amount"))).cast("double").alias("total"),
+    agg = yearly.where(F.col("last_ts") < c).groupBy("patron_id").agg(
+        F.max("last_ts").alias("last_ts"),
+        F.min("first_ts").alias("first_ts"),
+        F.sum("gifts").alias("gifts"),
+        F.size(F.collect_set("year")).alias("active_years"),
+        F.sum(F.when(F.col("year") == last_year, F.col("gifts")).otherwise(0)).alias("gifts_last_year"),
+        F.sum(F.when(F.col("year") == last_year - 1, F.col("gifts")).otherwise(0)).alias("gifts_two_years_ago"),
+        F.sum("total").cast("double").alias("total"),
     )
     feats = agg.join(has_email, "patron_id", "left").select(
         "patron_id",
@@ -92,11 +108,17 @@ def gave_in_year(paid: DataFrame, year: int) -> DataFrame:
 
 
 def lapse_scores(paid: DataFrame, has_email: DataFrame, cutoff: dt.datetime = SCORE_CUTOFF) -> DataFrame:
-    """(patron_id, score): probability of a paid gift in the year starting at ``cutoff``."""
+    """(patron_id, score): probability of a paid gift in the year starting at ``cutoff``.
+
+    Gifts are parsed and summed up per year once; fitting reads the finished features.
+    """
+    stages = Stages(paid.sparkSession, "lapse-model")
     train_cutoff = cutoff.replace(year=cutoff.year - 1)
-    train = giving_features(paid, has_email, train_cutoff).join(
-        gave_in_year(paid, train_cutoff.year), "patron_id", "left"
-    ).fillna({"label": 0.0})
+    yearly = stages.keep(yearly_giving(paid, train_cutoff, cutoff), "yearly")
+    has_email = stages.keep(has_email, "has-email")
+    gave = gave_in_year(yearly.withColumnRenamed("last_ts", "ts"), train_cutoff.year)
+    train = yearly_features(yearly, has_email, train_cutoff).join(gave, "patron_id", "left").fillna({"label": 0.0})
+    train = stages.keep(train, "train")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
@@ -104,7 +126,7 @@ def lapse_scores(paid: DataFrame, has_email: DataFrame, cutoff: dt.datetime = SC
         ]
     )
     model = pipeline.fit(train)
-    scored = model.transform(giving_features(paid, has_email, cutoff))
+    scored = model.transform(yearly_features(yearly, has_email, cutoff))
     return scored.select("patron_id", vector_to_array("probability")[1].alias("score"))
 
 

@@ -131,3 +131,10 @@ def test_domain_typos_suggest_nearest_common_domain(spark):
     )
     got = {r["domain"]: (r["suggestion"], r["distance"]) for r in suggest_domain_fixes(counts, 0.05).collect()}
     assert got == {"mailbox.tset": ("mailbox.test", 2), "inboxxly.test": ("inboxly.test", 1)}
+
+
+def test_a_year_is_split_at_a_cutoff_inside_it(spark):
+    gifts = [(1, "a", 10, dt.datetime(2022, 5, 1)), (2, "a", 10, dt.datetime(2022, 8, 1)), (3, "a", 10, dt.datetime(2022, 9, 1))]
+    paid = spark.createDataFrame(gifts, "source_row long, patron_id string, amount int, ts timestamp_ntz")
+    yearly = models.yearly_giving(paid, dt.datetime(2022, 7, 1), dt.datetime(2023, 7, 1))
+    assert sorted(r["gifts"] for r in yearly.collect()) == [1, 2]
