@@ -92,7 +92,9 @@ def connected_components(
         .distinct(),
         "links",
     )
-    centres = stages.keep(e.groupBy("l").agg(F.min("n").alias("m")), "centres")
+    # A link with one node connects nothing.
+    centres = e.groupBy("l").agg(F.min("n").alias("m"), F.max("n").alias("last")).where("m < last")
+    centres = stages.keep(centres.drop("last"), "centres")
     found = component_of_edges(e.join(centres, "l"), "n", "m", max_rounds)
     return (
         e.select("n")

@@ -178,19 +178,31 @@ def name_key(c) -> F.Column:
     return F.regexp_replace(F.translate(F.lower(c), ACCENTED, PLAIN), r"[^\p{L}\p{M}]|[\u0300-\u036f]", "")
 
 
-def _without_one_letter(part: F.Column, build) -> F.Column:
-    """``build`` of ``part`` without each of its letters in turn; none for parts under 4 letters."""
+def _without_one_letter(part: F.Column) -> F.Column:
+    """``part`` without each of its letters in turn; none for parts under 4 letters."""
     n = F.length(part)
     shorter = F.transform(
         F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
         lambda i: F.struct(
-            build(F.concat(F.substring(part, F.lit(1), i - 1), F.substring(part, i + 1, n))).alias("name"),
+            F.concat(F.substring(part, F.lit(1), i - 1), F.substring(part, i + 1, n)).alias("variant"),
             (n < 6).alias("short"),
         ),
     )
     return F.when(n >= 4, shorter).otherwise(F.slice(shorter, 1, 0))
 
 
+def shared_variants(keyed: DataFrame, part: str) -> DataFrame:
+    """(``part``, variant, short): names without one letter that another name is, or becomes too.
+
+    Only these can link two names, and most names have none.
+    """
+    names = keyed.select(part).distinct()
+    variants = names.select(part, F.explode(_without_one_letter(F.col(part))).alias("v")).select(part, "v.*").distinct()
+    origins = variants.select("variant", part).unionByName(names.select(F.col(part).alias("variant"), part))
+    shared = origins.groupBy("variant").agg(F.min(part).alias("a"), F.max(part).alias("b")).where("a < b")
+    return variants.join(shared.select("variant"), "variant", "left_semi").select(part, "variant", "short")
+
+
 def near_names(keyed: DataFrame) -> DataFrame:
     """(patron_id, key) so that records with near names and the same ``evidence`` share a key.
 
@@ -198,18 +210,20 @@ def near_names(keyed: DataFrame) -> DataFrame:
     part of 6 letters or more, if one letter differs or has moved.  Shorter names that
     differ in a letter are often two people of one household (Mary, Mark).  So a short
     name is linked to no longer one when several fit (Jon, with both John and Joan there).
-    Every name gets a key for each letter left out, so no pairs are made in a block of any size.
+    A name gets a key for each letter left out that may lead to another name, so no pairs
+    are made in a block of any size.
     """
-    first, last = F.col("first"), F.col("last")
+    stages = Stages(keyed.sparkSession, "near-names")
+    keyed = stages.keep(keyed.distinct(), "names")
     whole = keyed.select("patron_id", F.concat_ws("|", "evidence", "first", "last").alias("key"))
-    variants = F.concat(
-        _without_one_letter(first, lambda x: F.concat_ws("|", x, last)),
-        _without_one_letter(last, lambda x: F.concat_ws("|", first, x)),
-    )
     full_name = F.concat_ws("|", "first", "last").alias("full_name")
-    variants = keyed.select("patron_id", "evidence", full_name, F.explode(variants).alias("v")).select(
-        "patron_id", "full_name", F.concat_ws("|", "evidence", "v.name").alias("key"), "v.short"
-    )
+    by_part = [
+        keyed.join(stages.keep(shared_variants(keyed, part), part), part).select(
+            "patron_id", full_name, F.concat_ws("|", "evidence", *names).alias("key"), "short"
+        )
+        for part, names in (("first", ("variant", "last")), ("last", ("first", "variant")))
+    ]
+    variants = stages.keep(by_part[0].unionByName(by_part[1]), "variants")
     # A variant of a short part counts only where it is someone's whole name, and of one longer name.
     short = variants.where("short")
     certain = short.groupBy("key").agg(F.min("full_name").alias("a"), F.max("full_name").alias("b")).where("a = b")

@@ -133,6 +133,14 @@ def test_domain_typos_suggest_nearest_common_domain(spark):
     assert got == {"mailbox.tset": ("mailbox.test", 2), "inboxxly.test": ("inboxly.test", 1)}
 
 
+def test_names_far_from_all_others_get_one_key(spark):
+    # Made-up people for the test.
+    people = [("1", "katherine", "bell"), ("2", "katharine", "bell"), ("3", "leopold", "winterbourne")]
+    keyed = spark.createDataFrame([(*p, "a") for p in people], "patron_id string, first string, last string, evidence string")
+    keys = [r["patron_id"] for r in models.near_names(keyed).collect()]
+    assert keys.count("3") == 1 and keys.count("1") == keys.count("2") == 2
+
+
 def test_a_year_is_split_at_a_cutoff_inside_it(spark):
     gifts = [(1, "a", 10, dt.datetime(2022, 5, 1)), (2, "a", 10, dt.datetime(2022, 8, 1)), (3, "a", 10, dt.datetime(2022, 9, 1))]
     paid = spark.createDataFrame(gifts, "source_row long, patron_id string, amount int, ts timestamp_ntz")
