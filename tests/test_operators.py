@@ -11,6 +11,7 @@ from benefactor.operators import emails as em
 from benefactor.operators import quality
 from benefactor.operators.records import conform_columns, dedupe_keep_first, keep_first
 from benefactor.operators.tags import TagRenamer, final_tag_lists, tag_counts, tag_pairs
+from benefactor.plans.records import orphan_child_rows
 from benefactor.sources.storage import unsorted_parts
 from benefactor.sources.tag_mapping import clean_feed_mapping, resolve_tag_mapping
 
@@ -179,3 +180,12 @@ def test_parts_are_written_without_sorting(spark, scratch):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
     counts = spark.read.parquet(f"{scratch}/parts").groupBy("even").count()
     assert set(map(tuple, counts.collect())) == {("true", 500), ("false", 500)}
+
+
+def test_rows_of_one_id_are_not_sorted_to_find_orphans(spark, scratch):
+    for table, ids in (("constituents", ["1"]), ("constituent_emails", ["1", "2", None]), ("donations", ["1"] * 50 + ["3"])):
+        rows = spark.createDataFrame(list(enumerate(ids)), "source_row long, patron_id string")
+        rows.write.parquet(f"{scratch}/{table}.parquet")
+    orphans = orphan_child_rows(spark, scratch)
+    assert sorted(r["source_row"] for r in orphans.collect()) == [1, 2, 50]
+    assert "SortMergeJoin" not in orphans._jdf.queryExecution().toString()
