@@ -15,6 +15,7 @@ from benefactor.sources.storage import Stages
 SCORES = {"recency": "latest_date", "frequency": "gifts", "monetary": "total"}
 GROUPS = 5
 LEAST_MONTHS = 3
+TASK_GIFTS = 500_000
 
 
 def add_scores(donors: DataFrame, stages: Stages) -> DataFrame:
@@ -53,15 +54,18 @@ def monthly_series(donations: DataFrame, constituents: DataFrame) -> DataFrame:
     stages = Stages(donations.sparkSession, "monthly-gifts")
     gifts = ops.filter_paid(donations).where(F.col("ts").isNotNull() & (F.col("amount") > 0) & F.col("patron_id").isNotNull())
     month = (F.year("ts") * 12 + F.month("ts") - 1).alias("month")
-    months = gifts.select("patron_id", "amount", month).distinct()
-    months = stages.keep(months, "months").join(constituent_ids(constituents, stages), "patron_id", "left_semi")
+    months = stages.keep(gifts.select("patron_id", "amount", month), "months")
+    # So many tasks that none gets more rows when there are more gifts; they keep their rows up to the finished runs.
+    tasks = max(donations.sparkSession.sparkContext.defaultParallelism, months.count() // TASK_GIFTS)
+    months = months.repartition(tasks, "patron_id", "amount").distinct()
     # Within a run without gaps, the month and its number grow alike.
     number = F.row_number().over(Window.partitionBy("patron_id", "amount").orderBy("month"))
     runs = months.withColumn("run", F.col("month") - number).groupBy("patron_id", "amount", "run").agg(
         F.min("month").alias("first"), F.max("month").alias("last"), F.count("*").alias("months")
     )
     text = lambda c: F.format_string("%04d-%02d", F.floor(F.col(c) / 12), F.col(c) % 12 + 1)
-    return runs.where(F.col("months") >= LEAST_MONTHS).select(
+    runs = runs.where(F.col("months") >= LEAST_MONTHS).join(constituent_ids(constituents, stages), "patron_id", "left_semi")
+    return runs.select(
         "patron_id", "amount", text("first").alias("first_month"), text("last").alias("last_month"), "months"
     )
 

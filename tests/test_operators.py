@@ -11,6 +11,7 @@ from benefactor.operators import emails as em
 from benefactor.operators import quality
 from benefactor.operators.records import conform_columns, dedupe_keep_first, keep_first
 from benefactor.operators.tags import TagRenamer, final_tag_lists, tag_counts, tag_pairs
+from benefactor.plans import appeals
 from benefactor.plans.records import orphan_child_rows
 from benefactor.sources.storage import unsorted_parts
 from benefactor.sources.tag_mapping import clean_feed_mapping, resolve_tag_mapping
@@ -189,3 +190,11 @@ def test_rows_of_one_id_are_not_sorted_to_find_orphans(spark, scratch):
     orphans = orphan_child_rows(spark, scratch)
     assert sorted(r["source_row"] for r in orphans.collect()) == [1, 2, 50]
     assert "SortMergeJoin" not in orphans._jdf.queryExecution().toString()
+
+
+def test_series_are_whole_however_many_tasks_find_them(spark, monkeypatch):
+    monkeypatch.setattr(appeals, "TASK_GIFTS", 1)
+    gifts = [(m, str(p), "$25", f"2023-{m:02d}-05", "paid") for p in range(20) for m in (1, 2, 3, 4, 6)]
+    series = appeals.monthly_series(spark.createDataFrame(gifts, DON_SCHEMA), spark.createDataFrame([("7",), ("8",)], "patron_id string"))
+    assert sorted((r["patron_id"], r["first_month"], r["months"]) for r in series.collect()) == [("7", "2023-01", 4), ("8", "2023-01", 4)]
+    assert "100), REPARTITION" in series._jdf.queryExecution().toString()
