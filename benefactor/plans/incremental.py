@@ -47,13 +47,16 @@ def _known(df: DataFrame, **values) -> DataFrame:
     )
 
 
-def daily_news(constituents: DataFrame, emails: DataFrame, donations: DataFrame) -> DataFrame:
+def daily_news(
+    constituents: DataFrame, emails: DataFrame, donations: DataFrame, since: dt.date | None = None
+) -> DataFrame:
     """What the export rows of each UTC day say about each ID, one row per ID and day.
 
-    Every part is reduced inside each task before the shuffle, so an account with a large
-    share of all gifts costs a row per day.
+    Rows of days before ``since`` count as news of that day. Every part is reduced inside
+    each task before the shuffle, so an account with a large share of all gifts costs a row per day.
     """
-    day = utc_date("exported_at").alias("run_date")
+    day = utc_date("exported_at")
+    day = (day if since is None else F.greatest(day, F.lit(since))).alias("run_date")
     records = keep_first(conform_columns(constituents, day), ["run_date", "patron_id"])
     addresses = email_ops.first_candidates(email_ops.filter_valid_emails(emails, day), 2, "run_date")
     paid = donation_ops.filter_paid(donations, day).where(F.col("patron_id").isNotNull())
@@ -72,7 +75,8 @@ def daily_news(constituents: DataFrame, emails: DataFrame, donations: DataFrame)
 
 
 def _one_per_day(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("patron_id", "run_date").agg(*[F.first(c, ignorenulls=True).alias(c) for c in KNOWN])
+    # Dealt by ID alone, the rows lie and are sorted as the running values over an ID's days need them.
+    return parts.repartition("patron_id").groupBy("patron_id", "run_date").agg(*[F.first(c, ignorenulls=True).alias(c) for c in KNOWN])
 
 
 def after_each_day(known: DataFrame, renamer: TagRenamer) -> DataFrame:
@@ -146,6 +150,18 @@ class DailyImport:
             return self.spark.createDataFrame([], STORED)
         return self.spark.read.schema(STORED).parquet(f"{self.folder}/steps").where(F.col("step") <= step)
 
+    def _known_before(self, step: int, news: DataFrame, first: dt.date, same_tags: bool) -> DataFrame:
+        """``news`` with what was known before of its IDs, or of all IDs unless they keep the ``same_tags``."""
+        known = self._stored(step).where("newest")
+        if same_tags:
+            ids = news.select(F.col("patron_id").alias("_id")).distinct()
+            known = known.join(ids, F.col("patron_id").eqNullSafe(F.col("_id")), "left_semi")
+        known = known.groupBy("patron_id").agg(F.max_by(F.struct(*KNOWN), "step").alias("_known"))
+        known = known.select("patron_id", F.lit(None).cast("date").alias("run_date"), "_known.*")
+        if not same_tags:
+            news = _one_per_day(news.unionByName(_known(known.withColumn("run_date", F.lit(first)))))
+        return known.unionByName(news)
+
     def take_in(self, constituents: DataFrame, emails: DataFrame, donations: DataFrame, renamer: TagRenamer) -> None:
         """Run every day that the exports hold and that has not been run, in order of date.
 
@@ -155,30 +171,32 @@ class DailyImport:
         """
         step, last_day, seen, mapping = self._finished()
         tables = [constituents, emails, donations]
-        times = tables[0].select("exported_at").unionByName(tables[1].select("exported_at")).unionByName(tables[2].select("exported_at"))
+        times = [t.select("exported_at", F.lit(t is constituents).alias("is_record")) for t in tables]
+        times = times[0].unionByName(times[1]).unionByName(times[2])
         is_new = F.lit(True)
         if last_day is not None:
             next_day = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
             is_new = F.col("exported_at") >= F.lit(next_day)
         day = F.when(is_new, utc_date("exported_at"))
-        old, new, first, last = times.agg(F.count_if(~is_new), F.count_if(is_new), F.min(day), F.max(day)).first()
+        old, new, first, last, first_record = times.agg(
+            F.count_if(~is_new), F.count_if(is_new), F.min(day), F.max(day), F.min(F.when(F.col("is_record"), day))
+        ).first()
         if old > seen:
             raise ValueError(f"exports hold {old} rows of days up to {last_day}, but {seen} when these days were run")
         if not new:
             return
         stages = Stages(self.spark, "daily-import")
-        news = stages.keep(daily_news(*[t.where(is_new) for t in tables]), "news")
-        known = self._stored(step).where("newest")
         digest = _mapping_digest(renamer)
-        same_tags = mapping in (None, digest)
-        if same_tags:
-            ids = news.select(F.col("patron_id").alias("_id")).distinct()
-            known = known.join(ids, F.col("patron_id").eqNullSafe(F.col("_id")), "left_semi")
-        known = known.groupBy("patron_id").agg(F.max_by(F.struct(*KNOWN), "step").alias("_known"))
-        known = known.select("patron_id", F.lit(None).cast("date").alias("run_date"), "_known.*")
-        if not same_tags:
-            news = _one_per_day(news.unionByName(_known(known.withColumn("run_date", F.lit(first)))))
-        days = after_each_day(known.unionByName(news), renamer).where(F.col("newest") | F.col("action").isNotNull())
+        tables = [t.where(is_new) for t in tables]
+        if step:
+            news = stages.keep(daily_news(*tables), "news")
+            known = self._known_before(step, news, first, same_tags=mapping in (None, digest))
+        else:
+            # Without any record there is no row to print, so days before the first one need no rows of their own.
+            known = daily_news(*tables, since=first_record or last)
+            if not renamer.inline:  # a large mapping is joined, which reads the rows twice
+                known = stages.keep(known, "news")
+        days = after_each_day(known, renamer).where(F.col("newest") | F.col("action").isNotNull())
         days.write.mode("overwrite").parquet(f"{self.folder}/steps/step={step + 1}")
         stages.drop_all()
         done = self.spark.createDataFrame([(last, seen + new, digest)], FINISHED)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from benefactor.operators.import_table import IMPORT_TABLE_COLUMNS
 from benefactor.operators.tags import TagRenamer
-from benefactor.plans.incremental import DailyImport, incremental_import
+from benefactor.plans.incremental import DailyImport, after_each_day, incremental_import
 from benefactor.plans.onboarding import build_import_table, constituent_import_upsert, merge_batches
 
 START = dt.datetime(2025, 1, 6, 9, tzinfo=dt.timezone.utc)
@@ -111,6 +111,30 @@ def test_an_unfinished_step_is_ignored_and_run_again(spark, scratch, monkeypatch
         daily.take_in(tables[0], tables[1], tables[2].unionByName(late), names)
 
 
+def test_days_before_the_first_record_cost_no_rows_of_their_own(spark, scratch, monkeypatch):
+    """Made-up gifts of forty days, the donor's record on the thirtieth."""
+    days = [START + dt.timedelta(days=i) for i in range(40)]
+    people = spark.createDataFrame([(1, "7", "Ash", None, None, days[29])], PEOPLE)
+    emails = spark.createDataFrame([(1, "7", "b@x.test", days[3]), (2, "7", "a@x.test", days[35])], EMAILS)
+    gifts = spark.createDataFrame([(i, "7", "2", f"2024-02-{i % 28 + 1:02}", "Paid", at) for i, at in enumerate(days)], GIFTS)
+    worked_out = []
+
+    def counted(known, tag_names):
+        worked_out.append(known.count())
+        return after_each_day(known, tag_names)
+
+    monkeypatch.setattr("benefactor.plans.incremental.after_each_day", counted)
+    daily = DailyImport(spark, scratch)
+    daily.take_in(people, emails, gifts, renamer(spark, a="Alumni"))
+    assert worked_out == [11]
+    found = {r.run_date: (r.action, r.cb_lifetime_donation_amount, r.cb_email_1_standardized) for r in daily.changes().collect()}
+    assert found == {
+        at.date(): ("changed" if i > 29 else "new", f"${2 * (i + 1)}.00", "a@x.test" if i > 34 else "b@x.test")
+        for i, at in enumerate(days)
+        if i >= 29
+    }
+
+
 def test_the_last_change_of_each_record_equals_the_merged_import(spark, odd_dir):
     rows = incremental_import(spark, odd_dir).collect()
     last, actions = {}, {}
